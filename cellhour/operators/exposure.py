@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELL_SLOT = ["latitude_rounded", "longitude_rounded", "collision_timestamp"]
+# Observation columns an enriched incident carries, null when nothing matched.
+ENRICH_COLUMNS = ["weather_timestamp", "weather_code", "weather_latitude", "weather_longitude", "weather_category"]
 
 
 def occupied_cell_hours(incidents: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -83,7 +85,8 @@ def enrich_incidents(incidents: DataFrame, observations: DataFrame) -> DataFrame
     A left outer equi-join on (slot, longitude, latitude); no fallback to a
     neighbouring hour or cell.  Incidents keep their multiplicity.
     """
-    return incidents.join(observations, _match_condition(observations, incidents), "left")
+    joined = incidents.join(observations, _match_condition(observations, incidents), "left")
+    return joined.select(*incidents.columns, *ENRICH_COLUMNS)
 
 
 def cell_hour_counts(enriched: DataFrame) -> DataFrame:

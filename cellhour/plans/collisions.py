@@ -152,7 +152,7 @@ def approx_distinct_roads(spark: SparkSession, data_dir: str, relative_error: fl
     the estimate is a HyperLogLog++ count over the normalised names.
     """
     collisions = _collisions(spark, data_dir).where(F.col("primary_road").isNotNull())
-    spellings = collisions.groupBy(clean_label(F.col("county_location")).alias("county"), "primary_road").agg()
+    spellings = collisions.select(clean_label(F.col("county_location")).alias("county"), "primary_road").distinct()
     normalised = spellings.select("county", road_name(F.col("primary_road")).alias("road"))
     return normalised.groupBy("county").agg(
         F.approx_count_distinct("road", relative_error).cast("double").alias("approx_roads")

@@ -21,8 +21,19 @@ from cellhour.streaming.sinks import run_into_table
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet location read as a stream, file by file in arrival order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    """A Parquet table read as a stream, file by file in arrival order.
+
+    ``path`` may be a folder of files or a single file; a file stream source
+    watches folders, so a single file is read as its folder filtered to that
+    file's name.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        folder = path.rstrip("/").rsplit("/", 1)[0] or "/"
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def occupied_cell_hours_stream(collisions: DataFrame) -> DataFrame:
