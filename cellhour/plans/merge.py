@@ -18,17 +18,19 @@ from cellhour.sources.tables import COLLISIONS_SCHEMA, SourceTables
 MONTH = "yyyy-MM"
 
 
-def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location: str, buckets: int = 64) -> DataFrame:
+def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location: str, buckets: int = 16) -> DataFrame:
     """Apply ``collisions`` month by month into the table at ``location``."""
     month = F.date_format("reported_at", MONTH)
     months = sorted(r[0] for r in collisions.select(month.alias("m")).distinct().collect() if r[0] is not None)
     done = applied_batches(spark, location)
+    exists = bool(done)
     for m in months:
         if m in done:
             continue
         batch = collisions.where(month == F.lit(m))
-        upsert(spark, batch, location, keys=["case_id"], order=["reported_at"], buckets=buckets)
+        upsert(spark, batch, location, keys=["case_id"], order=["reported_at"], buckets=buckets, exists=exists or None)
         record_batch(spark, location, m)
+        exists = True
     return read_table(spark, location, COLLISIONS_SCHEMA.fieldNames())
 
 

@@ -45,19 +45,26 @@ def upsert(
     keys: list[str],
     order: list[str],
     buckets: int = 64,
+    exists: bool | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``location``: per key the row with the
     greatest ``order`` survives; on equal ``order`` the incoming row replaces the
-    stored one."""
+    stored one.
+
+    Only stored buckets the batch touches are read (a semi join on the bucket
+    column, which dynamic partition pruning turns into a partition filter) and
+    only those are rewritten.  ``exists`` may be passed by callers that already
+    know whether the table has been created, to save a listing.
+    """
     columns = batch.columns
     incoming = batch.withColumns({BUCKET: F.pmod(F.xxhash64(*keys), F.lit(buckets)), SOURCE: F.lit(1)})
-    if _exists(spark, location):
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
+    if exists is None:
+        exists = _exists(spark, location)
+    if exists:
+        touched = incoming.select(BUCKET).distinct()
         stored = (
             spark.read.parquet(location)
-            .where(F.col(BUCKET).isin(touched))
+            .join(touched, BUCKET, "left_semi")
             .select(*columns, BUCKET)
             .withColumn(SOURCE, F.lit(0))
         )
