@@ -180,3 +180,136 @@ def wet_weather_top_roads(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     top = per_road.orderBy(F.desc("incidents"), "road").limit(k)
     order = Window.orderBy(F.desc("incidents"), "road")
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "road", "incidents")
+
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; tests compare each job with its statement.  Stored
+# instants are read as UTC wall-clock with timezone('UTC', ...).
+
+# Every collisions column plus collision_day and collision_ts, strictly parsed.
+STRICT_PARSE_SQL = """
+SELECT *,
+       CASE WHEN regexp_full_match(collision_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(collision_date, '%Y-%m-%d') AS DATE) END AS collision_day,
+       CASE WHEN regexp_full_match(collision_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND regexp_full_match(collision_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(collision_date || ' ' || collision_time, '%Y-%m-%d %H:%M:%S') END AS collision_ts
+FROM collisions
+"""
+
+PARSED_COLLISIONS_SQL = f"""
+SELECT case_id, collision_date, collision_time, collision_day, collision_ts FROM ({STRICT_PARSE_SQL})
+"""
+
+WINDOW_SCAN_SQL = """
+SELECT case_id, collision_date, collision_time, latitude, longitude
+FROM collisions
+WHERE collision_date >= '2010-01-01' AND collision_date <= '2019-12-31'
+"""
+
+USABLE_COORDINATES_SQL = """
+SELECT case_id, collision_date, collision_time, latitude, longitude, timezone('UTC', reported_at) AS reported_at
+FROM collisions
+WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+"""
+
+DAYTIME_INCIDENTS_SQL = f"""
+SELECT case_id, collision_ts FROM ({STRICT_PARSE_SQL})
+WHERE collision_ts IS NOT NULL AND hour(collision_ts) BETWEEN 7 AND 16
+"""
+
+GRID_CELLS_SQL = """
+SELECT case_id, latitude, longitude,
+       CAST(round(latitude) AS DOUBLE) + 0.0 AS latitude_rounded,
+       CAST(round(longitude) AS DOUBLE) + 0.0 AS longitude_rounded
+FROM collisions
+WHERE latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+"""
+
+HOURLY_SLOTS_SQL = f"""
+SELECT case_id, collision_ts, date_trunc('hour', collision_ts + INTERVAL 30 MINUTE) AS slot
+FROM ({STRICT_PARSE_SQL}) WHERE collision_ts IS NOT NULL
+"""
+
+# Prepared incidents with every collisions column kept (as extra columns).
+PREPARED_ROWS_SQL = f"""
+SELECT * REPLACE (collision_day AS collision_date),
+       CAST(round(latitude) AS DOUBLE) + 0.0 AS latitude_rounded,
+       CAST(round(longitude) AS DOUBLE) + 0.0 AS longitude_rounded,
+       date_trunc('hour', collision_ts + INTERVAL 30 MINUTE) AS collision_timestamp
+FROM ({STRICT_PARSE_SQL})
+WHERE collision_day BETWEEN DATE '2010-01-01' AND DATE '2019-12-31'
+  AND collision_ts IS NOT NULL AND hour(collision_ts) BETWEEN 7 AND 16
+  AND latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+"""
+
+PREPARED_INCIDENTS_SQL = f"""
+SELECT case_id, collision_date, collision_time, latitude, longitude,
+       latitude_rounded, longitude_rounded, collision_timestamp
+FROM ({PREPARED_ROWS_SQL})
+"""
+
+INCIDENT_CELLS_SQL = f"""
+SELECT latitude_rounded, longitude_rounded, count(*) AS incidents
+FROM ({PREPARED_INCIDENTS_SQL}) GROUP BY ALL
+"""
+
+REQUEST_PLAN_SQL = f"""
+SELECT DISTINCT latitude_rounded AS latitude, longitude_rounded AS longitude,
+       '2010-01-01' AS start_date, '2019-12-31' AS end_date
+FROM ({PREPARED_INCIDENTS_SQL})
+"""
+
+QUARANTINE_SQL = f"""
+SELECT case_id, collision_date, collision_time, latitude, longitude, timezone('UTC', reported_at) AS reported_at,
+       CASE WHEN collision_day IS NULL THEN 'bad_date'
+            WHEN collision_day NOT BETWEEN DATE '2010-01-01' AND DATE '2019-12-31' THEN 'outside_window'
+            WHEN collision_ts IS NULL THEN 'bad_time'
+            WHEN hour(collision_ts) NOT BETWEEN 7 AND 16 THEN 'outside_hours'
+            WHEN latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude)
+            THEN 'missing_coordinates' END AS reason
+FROM ({STRICT_PARSE_SQL})
+WHERE reason IS NOT NULL
+"""
+
+# The latest report of each case, all columns as stored.
+LATEST_REPORTS_SQL = """
+SELECT * EXCLUDE (_n)
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY reported_at DESC) AS _n FROM collisions)
+WHERE _n = 1
+"""
+
+CURRENT_CASES_SQL = f"""
+SELECT * REPLACE (timezone('UTC', reported_at) AS reported_at) FROM ({LATEST_REPORTS_SQL})
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT * REPLACE (timezone('UTC', reported_at) AS reported_at), count(*) AS copies
+FROM collisions GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REVISION_LOG_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM collisions),
+ends AS (
+  SELECT case_id, count(*) AS versions,
+         min(reported_at) AS first_at, max(reported_at) AS last_at,
+         arg_min({'v': collision_severity}, reported_at).v AS first_severity,
+         arg_max({'v': collision_severity}, reported_at).v AS last_severity,
+         arg_min({'v': latitude}, reported_at).v AS first_latitude,
+         arg_max({'v': latitude}, reported_at).v AS last_latitude
+  FROM versions GROUP BY case_id HAVING count(*) >= 2)
+SELECT case_id, versions, timezone('UTC', first_at) AS first_reported_at, timezone('UTC', last_at) AS last_reported_at,
+       first_severity IS DISTINCT FROM last_severity AS severity_changed,
+       first_latitude IS DISTINCT FROM last_latitude AS latitude_changed
+FROM ends
+"""
+
+COUNTY_COUNTS_SQL = f"""
+WITH collisions AS ({LATEST_REPORTS_SQL}),
+prepared AS (SELECT coalesce(lower(trim(county_location)), 'unknown') AS county, count(*) AS prepared
+             FROM ({PREPARED_ROWS_SQL}) GROUP BY ALL),
+cases AS (SELECT coalesce(lower(trim(county_location)), 'unknown') AS county, count(*) AS cases
+          FROM collisions GROUP BY ALL)
+SELECT county, cases, coalesce(prepared, 0) AS prepared FROM cases LEFT JOIN prepared USING (county)
+"""
