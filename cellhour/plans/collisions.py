@@ -232,18 +232,24 @@ SELECT case_id, collision_ts, date_trunc('hour', collision_ts + INTERVAL 30 MINU
 FROM ({STRICT_PARSE_SQL}) WHERE collision_ts IS NOT NULL
 """
 
-# Prepared incidents with every collisions column kept (as extra columns).
-PREPARED_ROWS_SQL = f"""
+
+
+def prepared_rows_sql(start: str = "2010-01-01", end: str = "2019-12-31") -> str:
+    """Prepared incidents of the window, with every collisions column kept as well."""
+    return f"""
 SELECT * REPLACE (collision_day AS collision_date),
        CAST(round(latitude) AS DOUBLE) + 0.0 AS latitude_rounded,
        CAST(round(longitude) AS DOUBLE) + 0.0 AS longitude_rounded,
        date_trunc('hour', collision_ts + INTERVAL 30 MINUTE) AS collision_timestamp
 FROM ({STRICT_PARSE_SQL})
-WHERE collision_day BETWEEN DATE '2010-01-01' AND DATE '2019-12-31'
+WHERE collision_day BETWEEN DATE '{start}' AND DATE '{end}'
   AND collision_ts IS NOT NULL AND hour(collision_ts) BETWEEN 7 AND 16
   AND latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
 """
 
+
+PREPARED_ROWS_SQL = prepared_rows_sql()
+
 PREPARED_INCIDENTS_SQL = f"""
 SELECT case_id, collision_date, collision_time, latitude, longitude,
        latitude_rounded, longitude_rounded, collision_timestamp

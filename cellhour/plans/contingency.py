@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from cellhour.operators import exposure as ex
 from cellhour.operators import observations as obs
 from cellhour.operators.taxonomy import taxonomy_categories
+from cellhour.plans.collisions import PREPARED_INCIDENTS_SQL, PREPARED_ROWS_SQL, prepared_rows_sql
 from cellhour.plans.inputs import AnalysisInputs
 from cellhour.plans.staging import stage_observations, stage_fetch_failures
 from cellhour.settings import AnalysisWindow, fresh_folder
 from cellhour.sources.csv_table import read_csv_table, write_csv_table
+from cellhour.plans.weather import (
+    DECODED_OBSERVATIONS_SQL,
+    FEED_CURRENT_SQL,
+    PREPARED_OBSERVATIONS_SQL,
+    taxonomy_lookup_sql,
+)
 from cellhour.sources.tables import CONTINGENCY_SCHEMA
 
 CONTINGENCY_COLUMNS = ["weather_category", "weather_count", "accident_count", "no_accident_count"]
@@ -272,3 +279,165 @@ def approx_occupied_cell_hours(spark: SparkSession, data_dir: str, lg_config_k:
     return occupied.join(exposure, "weather_category").select(
         "weather_category", "approx_weather_count", "approx_accident_count"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; tests compare each job with its statement.  Counts are
+# taken step by step (exposure, then occupied cell-hours, then a join), so they
+# check the one-pass marking the jobs use independently.
+
+
+def exposure_sql(
+    decoded: str = DECODED_OBSERVATIONS_SQL,
+    taxonomy: str = "coarse",
+    start: str = "2010-01-01",
+    end: str = "2019-12-31",
+) -> str:
+    """Observations that count as exposure: cell with a prepared incident, date in
+    the window, hour 7 to 16, code listed by the taxonomy."""
+    return f"""
+SELECT d.weather_latitude, d.weather_longitude, d.weather_timestamp, d.weather_code, l.weather_category
+FROM ({decoded}) d JOIN ({taxonomy_lookup_sql(taxonomy)}) l USING (weather_code)
+WHERE hour(d.weather_timestamp) BETWEEN 7 AND 16
+  AND CAST(d.weather_timestamp AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'
+  AND EXISTS (SELECT 1 FROM ({prepared_rows_sql(start, end)}) i
+              WHERE i.latitude_rounded = d.weather_latitude AND i.longitude_rounded = d.weather_longitude)
+"""
+
+
+def occupied_sql(exposure: str, incidents: str) -> str:
+    """Distinct exposure observations whose cell-hour holds an incident."""
+    return f"""
+SELECT DISTINCT o.* FROM ({exposure}) o JOIN ({incidents}) i
+  ON i.latitude_rounded = o.weather_latitude AND i.longitude_rounded = o.weather_longitude
+ AND i.collision_timestamp = o.weather_timestamp
+"""
+
+
+def counts_sql(groups: list[tuple[str, str]], exposure: str, occupied: str, join: str = "LEFT") -> str:
+    """weather_count and accident_count per group; ``groups`` are (expression, name).
+    An INNER join keeps only groups with an occupied cell-hour."""
+    select = ", ".join(f"{expr} AS {name}" for expr, name in groups)
+    names = ", ".join(name for _, name in groups)
+    return f"""
+WITH e AS (SELECT {select}, count(*) AS weather_count FROM ({exposure}) GROUP BY ALL),
+     a AS (SELECT {select}, count(*) AS accident_count FROM ({occupied}) GROUP BY ALL)
+SELECT {names}, weather_count, coalesce(accident_count, 0) AS accident_count
+FROM e {join} JOIN a USING ({names})
+"""
+
+
+def contingency_sql(exposure: str, incidents: str, groups: list[tuple[str, str]] | None = None) -> str:
+    groups = [*(groups or []), ("weather_category", "weather_category")]
+    counts = counts_sql(groups, exposure, occupied_sql(exposure, incidents), join="INNER")
+    return f"SELECT *, weather_count - accident_count AS no_accident_count FROM ({counts})"
+
+
+EXPOSURE_SQL = exposure_sql()
+OCCUPIED_SQL = occupied_sql(EXPOSURE_SQL, PREPARED_ROWS_SQL)
+CATEGORY = [("weather_category", "weather_category")]
+CELL = [("weather_latitude", "latitude_rounded"), ("weather_longitude", "longitude_rounded")]
+
+CONTINGENCY_SQL = contingency_sql(EXPOSURE_SQL, PREPARED_ROWS_SQL)
+
+CONTINGENCY_KEEP_EMPTY_SQL = f"""
+WITH categories AS (SELECT DISTINCT category AS weather_category FROM code_taxonomy WHERE taxonomy = 'coarse'),
+counts AS ({counts_sql(CATEGORY, EXPOSURE_SQL, OCCUPIED_SQL)})
+SELECT weather_category, coalesce(weather_count, 0) AS weather_count, coalesce(accident_count, 0) AS accident_count,
+       coalesce(weather_count, 0) - coalesce(accident_count, 0) AS no_accident_count
+FROM categories LEFT JOIN counts USING (weather_category)
+"""
+
+CONTINGENCY_BY_YEAR_SQL = contingency_sql(EXPOSURE_SQL, PREPARED_ROWS_SQL, [("year(weather_timestamp)", "year")])
+
+CELL_CONTINGENCY_SQL = f"""
+SELECT *, weather_count - accident_count AS no_accident_count
+FROM ({counts_sql([*CELL, *CATEGORY], EXPOSURE_SQL, OCCUPIED_SQL)})
+"""
+
+TOP_CELLS_SQL = f"""
+WITH cells AS (SELECT *, accident_count / weather_count AS accident_rate
+               FROM ({counts_sql(CELL, EXPOSURE_SQL, OCCUPIED_SQL)}) WHERE weather_count >= 1000)
+SELECT row_number() OVER (ORDER BY accident_rate DESC, latitude_rounded, longitude_rounded) AS rank,
+       latitude_rounded, longitude_rounded, weather_count, accident_count, accident_rate
+FROM cells ORDER BY rank LIMIT 20
+"""
+
+MONTHLY_TREND_SQL = counts_sql(
+    [("CAST(date_trunc('month', weather_timestamp) AS DATE)", "month"), *CATEGORY], EXPOSURE_SQL, OCCUPIED_SQL
+)
+
+RATES_BY_HOUR_SQL = f"""
+SELECT *, accident_count / weather_count AS accident_rate
+FROM ({counts_sql([("hour(weather_timestamp)", "hour"), *CATEGORY], EXPOSURE_SQL, OCCUPIED_SQL)})
+"""
+
+CODE_EXPOSURE_SQL = counts_sql([("weather_code", "weather_code"), *CATEGORY], EXPOSURE_SQL, OCCUPIED_SQL)
+
+RATES_ALCOHOL_SQL = f"""
+SELECT *, accident_count / weather_count AS accident_rate
+FROM ({counts_sql(CATEGORY, EXPOSURE_SQL,
+                  occupied_sql(EXPOSURE_SQL, f"SELECT * FROM ({PREPARED_ROWS_SQL}) WHERE alcohol_involved = 1"))})
+"""
+
+RATES_BY_SEVERITY_SQL = f"""
+WITH exposure AS (SELECT weather_category, count(*) AS weather_count FROM ({EXPOSURE_SQL}) GROUP BY ALL),
+keys AS (SELECT DISTINCT latitude_rounded, longitude_rounded, collision_timestamp,
+                coalesce(lower(trim(collision_severity)), 'unknown') AS severity
+         FROM ({PREPARED_ROWS_SQL})),
+occupied AS (SELECT k.severity, o.weather_category, count(*) AS accident_count
+             FROM ({EXPOSURE_SQL}) o JOIN keys k
+               ON k.latitude_rounded = o.weather_latitude AND k.longitude_rounded = o.weather_longitude
+              AND k.collision_timestamp = o.weather_timestamp
+             GROUP BY ALL)
+SELECT severity, weather_category, weather_count, accident_count, accident_count / weather_count AS accident_rate
+FROM occupied JOIN exposure USING (weather_category)
+"""
+
+BINARY_EXPOSURE_SQL = exposure_sql(taxonomy="binary")
+
+WET_DRY_RATIO_SQL = f"""
+WITH counts AS ({counts_sql([*CELL, *CATEGORY], BINARY_EXPOSURE_SQL, occupied_sql(BINARY_EXPOSURE_SQL, PREPARED_ROWS_SQL))}),
+per_cell AS (
+  SELECT latitude_rounded, longitude_rounded,
+         max(CASE WHEN weather_category = 'precipitation' THEN accident_count / weather_count END) AS wet_rate,
+         max(CASE WHEN weather_category = 'no precipitation' THEN accident_count / weather_count END) AS dry_rate
+  FROM counts GROUP BY ALL)
+SELECT latitude_rounded, longitude_rounded, wet_rate, dry_rate,
+       CASE WHEN dry_rate <> 0 THEN wet_rate / dry_rate END AS ratio
+FROM per_cell WHERE wet_rate IS NOT NULL AND dry_rate IS NOT NULL
+"""
+
+LOCAL_TIME_EXPOSURE_SQL = exposure_sql(
+    decoded=f"""SELECT * REPLACE (timezone('America/Los_Angeles', timezone('UTC', weather_timestamp)) AS weather_timestamp)
+                FROM ({DECODED_OBSERVATIONS_SQL})"""
+)
+CONTINGENCY_LOCAL_TIME_SQL = contingency_sql(LOCAL_TIME_EXPOSURE_SQL, PREPARED_ROWS_SQL)
+
+FEED_EXPOSURE_SQL = exposure_sql(
+    decoded=f"""SELECT latitude AS weather_latitude, longitude AS weather_longitude, weather_timestamp, weather_code
+                FROM ({FEED_CURRENT_SQL})""",
+    start="2019-01-01",
+    end="2019-12-31",
+)
+CONTINGENCY_FROM_FEED_SQL = contingency_sql(FEED_EXPOSURE_SQL, prepared_rows_sql("2019-01-01", "2019-12-31"))
+
+ENRICHED_INCIDENTS_SQL = f"""
+SELECT i.*, o.weather_timestamp, o.weather_code, o.weather_latitude, o.weather_longitude, o.weather_category
+FROM ({PREPARED_INCIDENTS_SQL}) i LEFT JOIN ({PREPARED_OBSERVATIONS_SQL}) o
+  ON o.weather_timestamp = i.collision_timestamp AND o.weather_longitude = i.longitude_rounded
+ AND o.weather_latitude = i.latitude_rounded
+"""
+
+CELL_HOUR_COUNTS_SQL = f"""
+SELECT collision_timestamp, longitude_rounded, latitude_rounded, weather_category, count(*) AS incidents
+FROM ({ENRICHED_INCIDENTS_SQL}) GROUP BY ALL
+"""
+
+OCCUPIED_COUNTS_SQL = f"""
+SELECT weather_category, count(*) AS accident_count FROM ({CELL_HOUR_COUNTS_SQL}) GROUP BY ALL
+"""
+
+EXPOSURE_COUNTS_SQL = f"""
+SELECT weather_category, count(*) AS weather_count FROM ({EXPOSURE_SQL}) GROUP BY ALL
+"""

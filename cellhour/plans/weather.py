@@ -176,13 +176,18 @@ DAYTIME_OBSERVATIONS_SQL = f"""
 SELECT * FROM ({DECODED_OBSERVATIONS_SQL}) WHERE hour(weather_timestamp) BETWEEN 7 AND 16
 """
 
-# Code -> category of the 'coarse' taxonomy.
-COARSE_LOOKUP_SQL = """
+
+def taxonomy_lookup_sql(taxonomy: str = "coarse") -> str:
+    """Code -> category of one taxonomy."""
+    return f"""
 SELECT DISTINCT CAST(code AS INTEGER) AS weather_code, category AS weather_category
-FROM (SELECT category, unnest(codes) AS code FROM code_taxonomy WHERE taxonomy = 'coarse')
+FROM (SELECT category, unnest(codes) AS code FROM code_taxonomy WHERE taxonomy = '{taxonomy}')
 WHERE code IS NOT NULL
 """
 
+
+COARSE_LOOKUP_SQL = taxonomy_lookup_sql("coarse")
+
 CATEGORIZED_OBSERVATIONS_SQL = f"""
 SELECT o.weather_latitude, o.weather_longitude, o.weather_timestamp, o.weather_code,
        coalesce(l.weather_category, 'other') AS weather_category
