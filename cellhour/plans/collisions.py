@@ -4,7 +4,6 @@ reports and per-agency or per-county summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellhour.functions.columns import clean_label, hours_between
@@ -159,29 +158,6 @@ def approx_distinct_roads(spark: SparkSession, data_dir: str, relative_error: fl
     )
 
 
-def wet_weather_top_roads(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` roads with the most daytime collisions in precipitation hours,
-    counting each case once in its current version."""
-    from cellhour.operators import exposure as ex
-    from cellhour.operators import observations as obs
-    from cellhour.plans.inputs import AnalysisInputs
-
-    inputs = AnalysisInputs(spark, data_dir, taxonomy="binary")
-    current = hist.collisions_current(inputs.tables.collisions)
-    incidents = inc.prepare_incidents(current, keep=["primary_road"]).where(F.col("primary_road").isNotNull())
-    prepared = obs.prepare_observations(inputs.decoded, inputs.lookup, inputs.hours).where(
-        F.col("weather_category") == F.lit("precipitation")
-    )
-    wet = ex.enrich_incidents(incidents, prepared).where(F.col("weather_category").isNotNull())
-    per_spelling = wet.groupBy("primary_road").agg(F.count(F.lit(1)).alias("n"))
-    per_road = per_spelling.groupBy(road_name(F.col("primary_road")).alias("road")).agg(
-        F.sum("n").alias("incidents")
-    )
-    top = per_road.orderBy(F.desc("incidents"), "road").limit(k)
-    order = Window.orderBy(F.desc("incidents"), "road")
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "road", "incidents")
-
-
 
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; tests compare each job with its statement.  Stored
@@ -319,3 +295,7 @@ cases AS (SELECT coalesce(lower(trim(county_location)), 'unknown') AS county, co
           FROM collisions GROUP BY ALL)
 SELECT county, cases, coalesce(prepared, 0) AS prepared FROM cases LEFT JOIN prepared USING (county)
 """
+
+# Current cases merged month by month end as the current cases.
+INCREMENTAL_MERGE_SQL = CURRENT_CASES_SQL
+

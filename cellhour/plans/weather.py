@@ -3,19 +3,28 @@ the hourly feed's current state and its quality reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellhour.functions.text import road_name
+from cellhour.operators import exposure as ex
 from cellhour.operators import history as hist
 from cellhour.operators import incidents as inc
 from cellhour.operators import observations as obs
 from cellhour.operators.taxonomy import taxonomy_lookup as build_lookup
 from cellhour.operators.taxonomy import taxonomy_validation as validate
+from cellhour.plans.inputs import AnalysisInputs
 from cellhour.plans.staging import stage_observations
 from cellhour.settings import DEFAULT_HOURS, DEFAULT_TAXONOMY, DEFAULT_WINDOW, fresh_folder, use_utc
 from cellhour.sources.tables import OBSERVATION_SCHEMA, SourceTables
-from cellhour.plans.collisions import PREPARED_INCIDENTS_SQL, REQUEST_PLAN_SQL, WINDOW_SCAN_SQL
+from cellhour.plans.collisions import (
+    LATEST_REPORTS_SQL,
+    PREPARED_INCIDENTS_SQL,
+    PREPARED_ROWS_SQL,
+    REQUEST_PLAN_SQL,
+    WINDOW_SCAN_SQL,
+)
 from cellhour.plans.upsert import upsert
 
 
@@ -140,6 +149,25 @@ def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.late_observations(_tables(spark, data_dir).weather_hourly)
 
 
+def wet_weather_top_roads(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` roads with the most daytime collisions in precipitation hours,
+    counting each case once in its current version."""
+    inputs = AnalysisInputs(spark, data_dir, taxonomy="binary")
+    current = hist.collisions_current(inputs.tables.collisions)
+    incidents = inc.prepare_incidents(current, keep=["primary_road"]).where(F.col("primary_road").isNotNull())
+    prepared = obs.prepare_observations(inputs.decoded, inputs.lookup, inputs.hours).where(
+        F.col("weather_category") == F.lit("precipitation")
+    )
+    wet = ex.enrich_incidents(incidents, prepared).where(F.col("weather_category").isNotNull())
+    per_spelling = wet.groupBy("primary_road").agg(F.count(F.lit(1)).alias("n"))
+    per_road = per_spelling.groupBy(road_name(F.col("primary_road")).alias("road")).agg(
+        F.sum("n").alias("incidents")
+    )
+    top = per_road.orderBy(F.desc("incidents"), "road").limit(k)
+    order = Window.orderBy(F.desc("incidents"), "road")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "road", "incidents")
+
+
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; tests compare each job with its statement.
 
@@ -316,3 +344,24 @@ SELECT 'observations', count(*) FROM ({DECODED_OBSERVATIONS_SQL}) o
 WHERE EXISTS (SELECT 1 FROM ({REQUEST_PLAN_SQL}) p
               WHERE p.latitude = o.weather_latitude AND p.longitude = o.weather_longitude)
 """
+
+
+def wet_weather_top_roads_sql(lookup: str, decoded: str) -> str:
+    """Top ten normalised roads by daytime collisions of current cases in
+    'precipitation' hours."""
+    return f"""
+WITH collisions AS ({LATEST_REPORTS_SQL}),
+incidents AS (SELECT * FROM ({PREPARED_ROWS_SQL}) WHERE primary_road IS NOT NULL),
+wet AS (SELECT d.* FROM ({decoded}) d JOIN ({lookup}) l USING (weather_code)
+        WHERE l.weather_category = 'precipitation' AND hour(d.weather_timestamp) BETWEEN 7 AND 16),
+roads AS (SELECT trim(regexp_replace(lower(nfc_normalize(i.primary_road)), '\\s+', ' ', 'g')) AS road
+          FROM incidents i JOIN wet o
+            ON o.weather_timestamp = i.collision_timestamp AND o.weather_longitude = i.longitude_rounded
+           AND o.weather_latitude = i.latitude_rounded),
+counted AS (SELECT road, count(*) AS incidents FROM roads GROUP BY road)
+SELECT row_number() OVER (ORDER BY incidents DESC, road) AS rank, road, incidents
+FROM counted ORDER BY rank LIMIT 10
+"""
+
+
+WET_WEATHER_TOP_ROADS_SQL = wet_weather_top_roads_sql(taxonomy_lookup_sql("binary"), DECODED_OBSERVATIONS_SQL)

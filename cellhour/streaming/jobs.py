@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellhour.functions.columns import hours_between
 from cellhour.operators import incidents as inc
 from cellhour.operators.history import CELL_HOUR
+from cellhour.plans.collisions import PREPARED_ROWS_SQL, STRICT_PARSE_SQL
 from cellhour.plans.upsert import latest_rows, read_table
 from cellhour.settings import fresh_folder, table_path, use_utc
 from cellhour.sources.tables import COLLISIONS_SCHEMA, WEATHER_HOURLY_SCHEMA
@@ -107,3 +108,21 @@ def weather_hourly_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return maintain_weather_hourly_current(
         spark, table_path(data_dir, "weather_hourly"), f"{run}/table", f"{run}/state"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating the
+# final tables of the streams above; tests compare each job with its statement.
+
+OCCUPIED_CELL_HOURS_SQL = f"""
+SELECT latitude_rounded, longitude_rounded, collision_timestamp, count(*) AS incidents,
+       timezone('UTC', min(reported_at)) AS first_reported_at
+FROM ({PREPARED_ROWS_SQL}) GROUP BY ALL
+"""
+
+REPORT_DELAY_COUNTS_SQL = f"""
+SELECT jurisdiction, count(*) AS reports,
+       count(*) FILTER (WHERE collision_ts IS NOT NULL
+                        AND epoch_us(timezone('UTC', reported_at)) - epoch_us(collision_ts) > 720 * 3600000000) AS late_reports,
+       count(*) FILTER (WHERE collision_ts IS NULL) AS unparsed
+FROM ({STRICT_PARSE_SQL}) GROUP BY jurisdiction
+"""
