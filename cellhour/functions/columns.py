@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # rejects impossible values such as month 13 or hour 25.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Hourly times in weather payloads, for example 2019-01-01T07:00.
@@ -32,10 +33,7 @@ def strict_timestamp(date_text: Column, time_text: Column) -> Column:
     ``concat`` (not ``concat_ws``) keeps a null time from turning into midnight.
     """
     joined = F.concat(date_text, F.lit(" "), time_text)
-    return F.when(
-        date_text.rlike(DATE_TEXT) & time_text.rlike(TIME_TEXT),
-        F.try_to_timestamp(joined, F.lit(TIMESTAMP_FORMAT)),
-    )
+    return F.when(joined.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(joined, F.lit(TIMESTAMP_FORMAT)))
 
 
 def payload_timestamp(text: Column) -> Column:
@@ -63,9 +61,13 @@ def nearest_hour(ts: Column) -> Column:
 
 
 def in_hours(ts: Column, hours: tuple[int, int]) -> Column:
-    """Hour of day of ``ts`` within ``hours``, both ends inclusive."""
+    """Hour of day of ``ts`` within ``hours``, both ends inclusive.
+
+    Written as one set membership so that ``ts`` is evaluated once; null is
+    never in the set.
+    """
     first, last = hours
-    return F.hour(ts).between(first, last)
+    return F.hour(ts).isin(list(range(first, last + 1)))
 
 
 def in_window(day: Column, window) -> Column:

@@ -126,9 +126,16 @@ def prepare_incidents(
     ``keep`` names extra input columns to carry along (for example severity).
     """
     parsed = with_parsed_time(_window_prefilter(collisions, window))
-    passes = None
-    for _, rule in acceptance_rules(window, hours):
-        passes = rule if passes is None else passes & rule
+    # The same rows as all of acceptance_rules together, with each expensive
+    # expression referenced once (Catalyst inlines the parsed columns into the
+    # filter): a strictly parsed timestamp implies a valid date of the same
+    # text, and a valid yyyy-MM-dd date lies in the window exactly when its
+    # text does, which the pre-filter checks.
+    passes = (
+        in_hours(F.col("collision_ts"), hours)
+        & is_number(F.col("latitude"))
+        & is_number(F.col("longitude"))
+    )
     extra = [c for c in (keep or []) if c not in PREPARED_COLUMNS]
     return parsed.where(passes).select(
         "case_id",
