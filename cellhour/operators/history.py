@@ -2,8 +2,9 @@
 
 Collision reports arrive as revisions and exact repeats; the hourly weather feed
 delivers corrections and duplicate records.  "Current" means the latest version
-per key.  Latest-per-key uses ``max_by`` in a hash aggregate, which combines
-map-side before the shuffle, instead of ranking every row in a window.
+per key.  Latest-per-key uses ``max_by`` in an aggregate that combines
+map-side before the shuffle (sort-based, as the kept row holds strings),
+instead of ranking every row in a window.
 """
 
 from __future__ import annotations
