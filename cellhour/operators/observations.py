@@ -55,8 +55,16 @@ def with_payload(responses: DataFrame) -> DataFrame:
 
 def latest_usable_payloads(responses: DataFrame) -> DataFrame:
     """Per request, the hourly arrays of its usable attempt with the latest
-    ``requested_at`` (ties: larger ``response_id``)."""
-    usable = with_payload(responses).where("usable")
+    ``requested_at`` (ties: larger ``response_id``).
+
+    Usable attempts are shuffled by request into one partition per task slot
+    before the choice.  A payload is small in bytes but becomes thousands of
+    hourly rows once exploded, so adaptive execution, which sizes partitions by
+    the bytes it shuffles, would otherwise merge them all into one task; an
+    explicit partition count is kept as it is, and the aggregate reuses it.
+    """
+    slots = responses.sparkSession.sparkContext.defaultParallelism
+    usable = with_payload(responses).where("usable").repartition(slots, *REQUEST_KEY)
     return usable.groupBy(*REQUEST_KEY).agg(
         F.max_by(
             F.struct(F.col("payload.hourly.time").alias("time"), F.col("payload.hourly.weathercode").alias("code")),

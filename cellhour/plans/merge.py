@@ -8,6 +8,8 @@ run resumes after the last applied batch and re-running a batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,19 @@ MONTH = "yyyy-MM"
 def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location: str, buckets: int = 16) -> DataFrame:
     """Apply ``collisions`` month by month into the table at ``location``."""
     month = F.date_format("reported_at", MONTH)
+    # One row per calendar month with reports: a few hundred at most.
     months = sorted(r[0] for r in collisions.select(month.alias("m")).distinct().collect() if r[0] is not None)
     done = applied_batches(spark, location)
     exists = bool(done)
     for m in months:
         if m in done:
             continue
-        batch = collisions.where(month == F.lit(m))
+        # A range on reported_at reaches the scan, so a file in arrival order
+        # is read only where the month's rows lie.
+        start = dt.datetime.strptime(m, "%Y-%m")
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        ts = F.col("reported_at")
+        batch = collisions.where((ts >= F.lit(start)) & (ts < F.lit(end)))
         upsert(spark, batch, location, keys=["case_id"], order=["reported_at"], buckets=buckets, exists=exists or None)
         record_batch(spark, location, m)
         exists = True

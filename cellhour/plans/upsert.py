@@ -2,9 +2,12 @@
 
 The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.  A merge
 reads only the buckets its batch touches (partition pruning), keeps the latest
-row per key, checkpoints the merged rows to the shared folder, and overwrites
-just those buckets (dynamic partition overwrite).  Re-applying a batch gives the
-same table, because the merge keeps the latest row and a batch row wins ties.
+row per key, and overwrites just those buckets (dynamic partition overwrite).
+The overwrite writes into a staging folder and swaps the touched buckets in only
+when the job commits, so the stored files it reads stay in place for the whole
+job: a lost executor recomputes its tasks from them, and a failed job leaves
+the table as it was.  Re-applying a batch gives the same table, because the
+merge keeps the latest row and a batch row wins ties.
 
 A small log of applied batch ids lives beside the data (``_applied``), so a
 restarted run can skip the batches already merged.
@@ -62,13 +65,17 @@ def upsert(
         exists = _exists(spark, location)
     if exists:
         touched = incoming.select(BUCKET).distinct()
+        # The stored schema is the batch's plus the bucket, so it is declared
+        # rather than inferred from file footers on every batch.
+        stored_schema = T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.LongType())])
         stored = (
-            spark.read.parquet(location)
+            spark.read.schema(stored_schema)
+            .parquet(location)
             .join(touched, BUCKET, "left_semi")
             .select(*columns, BUCKET)
             .withColumn(SOURCE, F.lit(0))
         )
-        merged = latest_rows(stored.unionByName(incoming), keys, [*order, SOURCE]).checkpoint()
+        merged = latest_rows(stored.unionByName(incoming), keys, [*order, SOURCE])
     else:
         merged = latest_rows(incoming, keys, [*order, SOURCE])
     (
