@@ -8,6 +8,7 @@ that the Parquet reader can prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellhour.settings import table_path
@@ -136,3 +137,46 @@ class SourceTables:
     @property
     def code_taxonomy(self) -> DataFrame:
         return read_code_taxonomy(self.spark, self.path("code_taxonomy"))
+
+
+def read_collisions_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Collisions from a database table, read in ``num_partitions`` parallel
+    range queries over ``partition_column`` (for example the case number).
+
+    The declared column types are imposed with ``customSchema``, and later
+    ``where`` clauses on plain columns (such as the date window) are pushed into
+    each range query by the JDBC source.
+    """
+    types = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in COLLISIONS_SCHEMA.fields)
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", lower_bound)
+        .option("upperBound", upper_bound)
+        .option("numPartitions", num_partitions)
+        .option("customSchema", types)
+    )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select(*COLLISIONS_SCHEMA.fieldNames())
+
+
+def read_taxonomy_json(spark: SparkSession, path: str, taxonomy: str) -> DataFrame:
+    """A taxonomy stored as one JSON object ``{category: [code, ...]}`` per file,
+    as rows (taxonomy, category, codes) of the code_taxonomy table."""
+    text = spark.read.text(path, wholetext=True)
+    mapping = F.from_json(F.col("value"), T.MapType(T.StringType(), T.ArrayType(T.IntegerType())))
+    return text.select(F.explode(mapping).alias("category", "codes")).select(
+        F.lit(taxonomy).alias("taxonomy"), "category", "codes"
+    )
