@@ -159,7 +159,7 @@ def approx_distinct_roads(spark: SparkSession, data_dir: str, relative_error: fl
 
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# DuckDB statements (tables as views under their own names) stating what
 # the jobs above return; tests compare each job with its statement.  Stored
 # instants are read as UTC wall-clock with timezone('UTC', ...).
 

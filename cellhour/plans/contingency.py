@@ -7,10 +7,11 @@ the contingency table as CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellhour.operators import exposure as ex
+from cellhour.operators.history import weather_hourly_current
 from cellhour.operators import observations as obs
 from cellhour.operators.taxonomy import taxonomy_categories
 from cellhour.plans.collisions import PREPARED_INCIDENTS_SQL, PREPARED_ROWS_SQL, prepared_rows_sql
@@ -96,8 +97,6 @@ def top_cells_by_rate(spark: SparkSession, data_dir: str, min_exposure: int = 10
         .orderBy(F.desc("accident_rate"), "latitude_rounded", "longitude_rounded")
         .limit(k)
     )
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("accident_rate"), "latitude_rounded", "longitude_rounded")
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),
@@ -206,8 +205,6 @@ def contingency_local_time(spark: SparkSession, data_dir: str, zone: str = "Amer
 
 def contingency_from_hourly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table for 2019 with the merged hourly feed as observation source."""
-    from cellhour.operators.history import weather_hourly_current
-
     inputs = AnalysisInputs(spark, data_dir, window=AnalysisWindow("2019-01-01", "2019-12-31"))
     feed = weather_hourly_current(inputs.tables.weather_hourly).select(
         F.col("latitude").alias("weather_latitude"),
@@ -281,7 +278,7 @@ def approx_occupied_cell_hours(spark: SparkSession, data_dir: str, lg_config_k:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# DuckDB statements (tables as views under their own names) stating what
 # the jobs above return; tests compare each job with its statement.  Counts are
 # taken step by step (exposure, then occupied cell-hours, then a join), so they
 # check the one-pass marking the jobs use independently.

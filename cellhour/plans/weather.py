@@ -168,7 +168,7 @@ def wet_weather_top_roads(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "road", "incidents")
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# DuckDB statements (tables as views under their own names) stating what
 # the jobs above return; tests compare each job with its statement.
 
 # Every attempt with ``usable``: status 200 and a JSON object body whose

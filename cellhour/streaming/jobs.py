@@ -110,7 +110,7 @@ def weather_hourly_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating the
+# DuckDB statements (tables as views under their own names) stating the
 # final tables of the streams above; tests compare each job with its statement.
 
 OCCUPIED_CELL_HOURS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Collision jobs against their reference SQL, on the small tables and on the
+"""Collision jobs against DuckDB statements of what they return, on the small tables and on the
 copy with odd rows (nulls, repeats, repeated keys)."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Streaming and incremental jobs: their final tables against reference SQL."""
+"""Streaming and incremental jobs: their final tables against DuckDB statements."""
 
 from __future__ import annotations
 

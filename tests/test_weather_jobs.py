@@ -1,4 +1,4 @@
-"""Weather jobs against their reference SQL, on the small tables and on the
+"""Weather jobs against DuckDB statements of what they return, on the small tables and on the
 copy with odd rows."""
 
 from __future__ import annotations
