@@ -113,3 +113,54 @@ def step_by_step_contingency(exposure: DataFrame, occupied: DataFrame) -> DataFr
     return exposure.join(occupied, "weather_category", "inner").withColumn(
         "no_accident_count", F.col("weather_count") - F.col("accident_count")
     )
+
+
+def category_persistence(observations: DataFrame) -> DataFrame:
+    """Per category: the pairs (hour h, hour h + 1) of the same cell, and how
+    many of them keep the category.
+
+    A pair counts once per pair of observation rows, as an inner join of the
+    observations with themselves on (cell, hour + 1) would count it.  Instead
+    of that join, which would build the observations twice, one pass counts
+    rows per (cell, hour, category), emits each count under its own hour and
+    under the hour before, and groups on (cell, hour): a group holds at most
+    two entries per category, so its size is set by the taxonomy whatever the
+    data, and a busy cell spreads over its hours.
+    """
+    cell = ["weather_latitude", "weather_longitude"]
+    counted = observations.groupBy(*cell, "weather_timestamp", "weather_category").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    entry = F.struct(F.col("weather_category").alias("category"), F.col("n").alias("n"))
+    roles = counted.select(
+        *cell,
+        entry.alias("entry"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("current"), F.col("weather_timestamp").alias("hour")),
+                F.struct(
+                    F.lit(False).alias("current"),
+                    (F.col("weather_timestamp") - F.expr("INTERVAL 1 HOUR")).alias("hour"),
+                ),
+            )
+        ).alias("role"),
+    )
+    current = F.col("role.current")
+    pairs = roles.groupBy(*cell, F.col("role.hour").alias("hour")).agg(
+        F.collect_list(F.when(current, F.col("entry"))).alias("current"),
+        F.collect_list(F.when(~current, F.col("entry"))).alias("following"),
+        F.sum(F.when(~current, F.col("entry.n"))).alias("following_rows"),
+    )
+    per_category = pairs.where(F.col("following_rows").isNotNull()).select(
+        "following", "following_rows", F.explode("current").alias("c")
+    )
+    same = F.aggregate(
+        F.filter("following", lambda x: x["category"] == F.col("c.category")),
+        F.lit(0).cast("long"),
+        lambda acc, x: acc + x["n"],
+    )
+    counts = per_category.groupBy(F.col("c.category").alias("weather_category")).agg(
+        F.sum(F.col("c.n") * F.col("following_rows")).alias("transitions"),
+        F.sum(F.col("c.n") * same).alias("persisting"),
+    )
+    return counts.withColumn("persistence", F.col("persisting") / F.col("transitions"))

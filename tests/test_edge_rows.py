@@ -149,3 +149,41 @@ def test_ambiguous_taxonomy_fails(spark):
     taxonomy = spark.createDataFrame([("t", "a", [1, 2]), ("t", "b", [2])], CODE_TAXONOMY_SCHEMA)
     with pytest.raises(Exception, match="lists weather code 2 twice"):
         taxonomy_lookup(taxonomy, "t").collect()
+
+
+def test_category_persistence_matches_a_self_join(spark):
+    """Repeated cell-hours, gaps, other cells and a midnight crossing, against
+    an explicit pairing of rows in pandas."""
+    h = dt.datetime(2015, 3, 4, 7)
+    hour = dt.timedelta(hours=1)
+    rows = [
+        (34.0, -118.0, h, "dry"),
+        (34.0, -118.0, h + hour, "dry"),
+        (34.0, -118.0, h + hour, "rain"),
+        (34.0, -118.0, h + hour, "rain"),
+        (34.0, -118.0, h + 2 * hour, "rain"),
+        (34.0, -118.0, h + 4 * hour, "fog"),
+        (35.0, -118.0, h + hour, "fog"),
+        (35.0, -118.0, h + 2 * hour, "fog"),
+        (35.0, -118.0, dt.datetime(2015, 3, 4, 23), "snow"),
+        (35.0, -118.0, dt.datetime(2015, 3, 5, 0), "dry"),
+        (36.0, -118.0, h, "thunder"),
+    ]
+    observations = spark.createDataFrame(
+        rows, "weather_latitude double, weather_longitude double, weather_timestamp timestamp, weather_category string"
+    )
+    got = {
+        r["weather_category"]: (r["transitions"], r["persisting"])
+        for r in ex.category_persistence(observations).collect()
+    }
+
+    frame = observations.toPandas()
+    later = frame.assign(weather_timestamp=frame["weather_timestamp"] - hour)
+    pairs = frame.merge(later, on=["weather_latitude", "weather_longitude", "weather_timestamp"])
+    pairs["same"] = pairs["weather_category_x"] == pairs["weather_category_y"]
+    expected = {
+        category: (len(group), int(group["same"].sum()))
+        for category, group in pairs.groupby("weather_category_x")
+    }
+    assert got == expected
+    assert got["dry"] == (4, 1) and got["rain"] == (2, 2) and "thunder" not in got
