@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CELL_SLOT = ["latitude_rounded", "longitude_rounded", "collision_timestamp"]
 # Observation columns an enriched incident carries, null when nothing matched.
@@ -164,3 +165,46 @@ def category_persistence(observations: DataFrame) -> DataFrame:
         F.sum(F.col("c.n") * same).alias("persisting"),
     )
     return counts.withColumn("persistence", F.col("persisting") / F.col("transitions"))
+
+
+def contingency_per_incident_group(observations: DataFrame, incidents: DataFrame, group: str) -> DataFrame:
+    """Contingency table per value of the incident column ``group`` (a county,
+    say; values must not be null): a group's exposure is the observations of
+    the cells where it has an incident, and a cell-hour is occupied for it when
+    one of its incidents falls there.  Categories without an occupied cell-hour
+    are left out.
+
+    One pass over the observations: each row takes the set of groups with an
+    incident in its cell-hour (at most the number of groups, from an equi-join
+    on (cell, slot) that spreads a busy cell over its hours), and one count per
+    (cell, category, entry) holds the exposure (the null entry) and the
+    occupancy of every group.  Only that table, at most cells x categories x
+    (1 + groups) rows, meets the (cell, group) pairs.
+    """
+    cell = ["latitude_rounded", "longitude_rounded"]
+    keys = occupied_cell_hours(incidents, [group]).groupBy(*CELL_SLOT).agg(F.collect_set(group).alias("_groups"))
+    marked = observations.join(keys, _match_condition(observations, keys), "left")
+    group_type = incidents.schema[group].dataType
+    entries = F.concat(
+        F.array(F.lit(None).cast(group_type)),
+        F.coalesce(F.col("_groups"), F.array().cast(T.ArrayType(group_type))),
+    )
+    per_cell = marked.select(
+        F.col("weather_latitude").alias(cell[0]),
+        F.col("weather_longitude").alias(cell[1]),
+        "weather_category",
+        F.explode(entries).alias("_entry"),
+    ).groupBy(*cell, "weather_category", "_entry").agg(F.count(F.lit(1)).alias("_n"))
+    group_cells = incidents.select(*cell, group).distinct()
+    counts = (
+        per_cell.join(group_cells, cell)
+        .where(F.col("_entry").isNull() | (F.col("_entry") == F.col(group)))
+        .groupBy(group, "weather_category")
+        .agg(
+            F.sum(F.when(F.col("_entry").isNull(), F.col("_n"))).alias("weather_count"),
+            F.coalesce(F.sum(F.when(F.col("_entry").isNotNull(), F.col("_n"))), F.lit(0)).alias("accident_count"),
+        )
+    )
+    return counts.where(F.col("accident_count") > 0).withColumn(
+        "no_accident_count", F.col("weather_count") - F.col("accident_count")
+    )

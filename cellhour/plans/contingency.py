@@ -7,9 +7,10 @@ the contingency table as CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellhour.functions.columns import clean_label
 from cellhour.operators import exposure as ex
 from cellhour.operators.history import weather_hourly_current
 from cellhour.operators import observations as obs
@@ -137,16 +138,17 @@ def rates_alcohol_involved(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("accident_rate", F.col("accident_count") / F.col("weather_count"))
 
 
-def rates_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of cell-hours holding a collision of each severity, per category.
+def _rates_by_incident_column(inputs: AnalysisInputs, source: str, key: Column) -> DataFrame:
+    """Share of cell-hours holding a collision with each value of ``key`` (an
+    expression over the incident column ``source``), per category.
 
-    A cell-hour can count for several severities.  Occupied keys carry the
-    severity, so the match is one equi-join on (cell, slot) against distinct
-    (cell, slot, severity) keys, grouped by (severity, category).
+    A cell-hour can count for several values.  Occupied keys carry the value,
+    so the match is one equi-join on (cell, slot) against distinct
+    (cell, slot, value) keys, grouped by (value, category); a cell-hour meets
+    at most one key per distinct value, whatever the number of incidents.
     """
-    inputs = AnalysisInputs(spark, data_dir)
-    severity = F.coalesce(F.lower(F.trim("collision_severity")), F.lit("unknown")).alias("severity")
-    incidents = inputs.incidents_keeping(["collision_severity"]).select(*ex.CELL_SLOT, severity)
+    incidents = inputs.incidents_keeping([source]).select(*ex.CELL_SLOT, key)
+    value = incidents.columns[-1]
     keys = incidents.distinct()
     observations = inputs.observations
     occupied = (
@@ -156,17 +158,42 @@ def rates_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
             & (observations["weather_longitude"] == keys["longitude_rounded"])
             & (observations["weather_timestamp"] == keys["collision_timestamp"]),
         )
-        .groupBy("severity", "weather_category")
+        .groupBy(value, "weather_category")
         .agg(F.count(F.lit(1)).alias("accident_count"))
     )
     exposure = ex.exposure_counts(observations)
     return (
         occupied.join(exposure, "weather_category")
-        .select("severity", "weather_category", "weather_count", "accident_count")
+        .select(value, "weather_category", "weather_count", "accident_count")
         .withColumn("accident_rate", F.col("accident_count") / F.col("weather_count"))
     )
 
 
+def rates_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cell-hours holding a collision of each severity, per category;
+    a missing severity counts as ``unknown``."""
+    severity = F.coalesce(F.lower(F.trim("collision_severity")), F.lit("unknown")).alias("severity")
+    return _rates_by_incident_column(AnalysisInputs(spark, data_dir), "collision_severity", severity)
+
+
+def rates_by_party_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cell-hours holding a collision with a given number of parties,
+    per category; collisions without a party count form their own group."""
+    parties = F.col("party_count").alias("party_count")
+    return _rates_by_incident_column(AnalysisInputs(spark, data_dir), "party_count", parties)
+
+
+def contingency_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contingency table per county of the collision: each county's incidents
+    against the weather of the cells where it has incidents.  County labels are
+    trimmed and lower-cased; a missing county is ``unknown``."""
+    inputs = AnalysisInputs(spark, data_dir)
+    incidents = inputs.incidents_keeping(["county_location"]).withColumn(
+        "county", clean_label(F.col("county_location"))
+    )
+    return ex.contingency_per_incident_group(inputs.observations, incidents, "county")
+
+
 def cell_wet_dry_ratio(
     spark: SparkSession, data_dir: str, wet: str = "precipitation", dry: str = "no precipitation"
 ) -> DataFrame:
@@ -391,6 +418,39 @@ SELECT severity, weather_category, weather_count, accident_count, accident_count
 FROM occupied JOIN exposure USING (weather_category)
 """
 
+RATES_BY_PARTY_COUNT_SQL = f"""
+WITH exposure AS (SELECT weather_category, count(*) AS weather_count FROM ({EXPOSURE_SQL}) GROUP BY ALL),
+keys AS (SELECT DISTINCT latitude_rounded, longitude_rounded, collision_timestamp, party_count
+         FROM ({PREPARED_ROWS_SQL})),
+occupied AS (SELECT k.party_count, o.weather_category, count(*) AS accident_count
+             FROM ({EXPOSURE_SQL}) o JOIN keys k
+               ON k.latitude_rounded = o.weather_latitude AND k.longitude_rounded = o.weather_longitude
+              AND k.collision_timestamp = o.weather_timestamp
+             GROUP BY ALL)
+SELECT party_count, weather_category, weather_count, accident_count, accident_count / weather_count AS accident_rate
+FROM occupied JOIN exposure USING (weather_category)
+"""
+
+CONTINGENCY_BY_COUNTY_SQL = f"""
+WITH o AS ({EXPOSURE_SQL}),
+inc AS (SELECT latitude_rounded, longitude_rounded, collision_timestamp,
+               coalesce(lower(trim(county_location)), 'unknown') AS county
+        FROM ({PREPARED_ROWS_SQL})),
+county_cells AS (SELECT DISTINCT latitude_rounded, longitude_rounded, county FROM inc),
+keys AS (SELECT DISTINCT latitude_rounded, longitude_rounded, collision_timestamp, county FROM inc),
+e AS (SELECT c.county, o.weather_category, count(*) AS weather_count
+      FROM o JOIN county_cells c
+        ON c.latitude_rounded = o.weather_latitude AND c.longitude_rounded = o.weather_longitude
+      GROUP BY ALL),
+a AS (SELECT k.county, o.weather_category, count(*) AS accident_count
+      FROM o JOIN keys k
+        ON k.latitude_rounded = o.weather_latitude AND k.longitude_rounded = o.weather_longitude
+       AND k.collision_timestamp = o.weather_timestamp
+      GROUP BY ALL)
+SELECT county, weather_category, weather_count, accident_count, weather_count - accident_count AS no_accident_count
+FROM e JOIN a USING (county, weather_category)
+"""
+
 BINARY_EXPOSURE_SQL = exposure_sql(taxonomy="binary")
 
 WET_DRY_RATIO_SQL = f"""

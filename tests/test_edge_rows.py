@@ -187,3 +187,58 @@ def test_category_persistence_matches_a_self_join(spark):
     }
     assert got == expected
     assert got["dry"] == (4, 1) and got["rain"] == (2, 2) and "thunder" not in got
+
+
+def test_contingency_per_incident_group_matches_brute_force(spark):
+    """A cell shared by two counties, a county over two cells, a cell-hour with
+    incidents of both counties, repeated incidents and an unmatched incident."""
+    h = dt.datetime(2015, 3, 4, 7)
+    hour = dt.timedelta(hours=1)
+    observations = spark.createDataFrame(
+        [
+            (34.0, -118.0, h, "dry"),
+            (34.0, -118.0, h + hour, "rain"),
+            (34.0, -118.0, h + 2 * hour, "rain"),
+            (35.0, -118.0, h, "dry"),
+            (35.0, -118.0, h + hour, "dry"),
+            (36.0, -118.0, h, "fog"),
+        ],
+        "weather_latitude double, weather_longitude double, weather_timestamp timestamp, weather_category string",
+    )
+    incidents = spark.createDataFrame(
+        [
+            (34.0, -118.0, h, "north"),
+            (34.0, -118.0, h, "north"),
+            (34.0, -118.0, h, "south"),
+            (34.0, -118.0, h + hour, "south"),
+            (35.0, -118.0, h + hour, "north"),
+            (35.0, -118.0, h + 5 * hour, "east"),
+        ],
+        "latitude_rounded double, longitude_rounded double, collision_timestamp timestamp, county string",
+    )
+    got = {
+        (r["county"], r["weather_category"]): (r["weather_count"], r["accident_count"], r["no_accident_count"])
+        for r in ex.contingency_per_incident_group(observations, incidents, "county").collect()
+    }
+
+    obs_rows = observations.collect()
+    inc_rows = incidents.collect()
+    expected = {}
+    for county in {i["county"] for i in inc_rows}:
+        cells = {(i["latitude_rounded"], i["longitude_rounded"]) for i in inc_rows if i["county"] == county}
+        slots = {
+            (i["latitude_rounded"], i["longitude_rounded"], i["collision_timestamp"])
+            for i in inc_rows
+            if i["county"] == county
+        }
+        for category in {o["weather_category"] for o in obs_rows}:
+            mine = [
+                o
+                for o in obs_rows
+                if o["weather_category"] == category and (o["weather_latitude"], o["weather_longitude"]) in cells
+            ]
+            hit = sum((o["weather_latitude"], o["weather_longitude"], o["weather_timestamp"]) in slots for o in mine)
+            if hit:
+                expected[(county, category)] = (len(mine), hit, len(mine) - hit)
+    assert got == expected
+    assert got[("north", "dry")] == (3, 2, 1) and ("east", "dry") not in got
