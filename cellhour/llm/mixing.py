@@ -97,7 +97,7 @@ class Mix:
 def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SHUFFLE_SEED, **rules) -> Mix:
     """Mix all documents by their sources; ``rules`` go to :func:`source_targets`.
 
-    ``Mix.documents`` holds ``doc_id``, ``size``, ``source_size``, ``target``, and the keys
+    ``Mix.documents`` holds ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, and the keys
     ``number`` (of the source) and ``start``.  ``Mix.pieces`` holds for every ``slot``
     the words it takes: ``number``, ``start`` and ``size`` of the document, ``first_word``
     and ``words``.  Documents without words have no pieces.  The same rows and seed give the
@@ -113,7 +113,7 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
         [(i, t.source, t.size, t.words) for i, t in enumerate(targets)], "number int, source string, source_size bigint, target double"
     )
     stretches = 1 << math.isqrt(max(1, sum(n for _, n in totals.values()))).bit_length()
-    known = sized.join(F.broadcast(numbers), sized.source.eqNullSafe(numbers.source)).drop("source")
+    known = sized.join(F.broadcast(numbers), sized.source.eqNullSafe(numbers.source)).drop(numbers.source)
     shuffled = known.withColumn("place", F.xxhash64("doc_id", F.lit(seed)))
     laid = staged(
         running_starts(shuffled, "number", F.col("size"), F.pmod("place", F.lit(stretches)), ["place", "doc_id", "size"]).drop("place"),
@@ -167,14 +167,30 @@ def schedule(spark: SparkSession, targets: list[Target], slots: int) -> DataFram
 
 
 def taken_words(mix: Mix) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words."""
+    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` words."""
     keys = ["number", "start", "size"]
     taken = mix.pieces.groupBy(*keys).agg(F.sum("words").alias("taken"))
     return mix.documents.join(taken, keys, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
     )
 
 
+def mixed_documents(documents: DataFrame, **rules) -> DataFrame:
+    """The documents of a mix, each as often as the mix takes it, all columns unchanged.
+
+    Documents stay whole: one that is taken in part counts to the nearest number of
+    copies, which moves a source by half a document at most.
+    """
+    taken = taken_words(mix_sources(documents, **rules)).where("taken > 0")
+    # Rows alike in id, source and size share what was taken from them.
+    copies = taken.groupBy(F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("size").alias("n")).agg(
+        F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s")) & (word_count(F.col("text")) == F.col("n"))
+    repeated = documents.join(copies.where("copies > 0"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*documents.columns)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    return taken_words(mix_sources(read_table(spark, data_dir, "documents")))
+    return taken_words(mix_sources(read_table(spark, data_dir, "documents"))).drop("source")

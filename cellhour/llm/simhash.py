@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellhour.llm.components import connected_components
@@ -54,17 +54,24 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` (bigint, the 64 bits as a signed number)."""
+    """``doc_id``, ``key`` and ``fingerprint`` (bigint, the 64 bits as a signed number).
+
+    ``key`` tells apart rows of equal ``doc_id`` and other text.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("key"), pa.array(values.view(np.int64))], ["doc_id", "key", "fingerprint"])
 
-    columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    columns = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key().alias("key"))
+    return columns.mapInArrow(hashed, "doc_id bigint, key bigint, fingerprint bigint")
 
 
 def bucket_masks(max_distance: int) -> list[int]:
@@ -243,7 +250,7 @@ def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
 def simhash_components(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Groups of near copies: ``doc_id``, ``fingerprint`` and ``component_id``.
+    """Groups of near copies: ``doc_id``, ``key``, ``fingerprint`` and ``component_id``.
 
     One row per row of ``documents``, of which only ``doc_id`` and ``text`` are
     read.  Two documents link when their fingerprints differ in at most
@@ -260,7 +267,18 @@ def simhash_components(
     groups = distinct.join(joined, distinct.doc_id == joined.node, "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
+
+
+def without_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One document of each group of near copies, that of the smallest id, all columns unchanged."""
+    found = simhash_components(documents, shingle_words, max_distance)
+    # Groups whose rows all lack an id have no component id; their fingerprint names them.
+    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = found.groupBy("component_id", unnamed).agg(F.min_by("key", order).alias("key"))
+    keyed = documents.withColumn("row key", row_key()).join(kept.select(F.col("key").alias("row key")), "row key", "left_semi")
+    return keyed.dropDuplicates(["row key"]).select(*documents.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 
@@ -186,36 +187,61 @@ def word_evidence(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
     return {r["stem"]: r["lowest"] for r in counted.select("stem", lowest.alias("lowest")).where("lowest > 0.15").collect()}
 
 
-def toxicity_scores(documents: DataFrame, counts: np.ndarray, evidence: dict[str, float]) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is likelier toxic) for every row.
+class Scorer:
+    """Scores texts by their strongest evidence, and remembers words it has met."""
 
-    Only ``doc_id`` and ``text`` are read.  The score is the strongest evidence of
-    any word; a text that is null, empty or free of suspect words gets 0.
-    """
+    def __init__(self, counts: np.ndarray, evidence: dict[str, float]):
+        self._restorer = Restorer(counts)
+        self._evidence = evidence
+        self._known: dict[str, float] = {}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(counts)
-        known: dict[str, float] = {}
+    def _strength(self, word: str) -> float:
+        return max((self._evidence.get(s, 0.0) for s in _stems(word)), default=0.0)
 
-        def strength(word: str) -> float:
-            return max((evidence.get(s, 0.0) for s in _stems(word)), default=0.0)
+    def score(self, text: str | None) -> float:
+        lower = (text or "").lower()
+        words = set(lower.split())
+        new = words - self._known.keys()
+        if len(self._known) + len(new) > CACHED_WORDS:
+            self._known.clear()
+            new = words
+        self._known.update((w, self._strength(self._restorer.word(w))) for w in new)
+        hidden = [self._strength(w) for w in self._restorer.spaced(lower)]
+        return max([0.0, *map(self._known.__getitem__, words), *hidden])
 
-        for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                lower = (text.as_py() or "").lower()
-                words = set(lower.split())
-                new = words - known.keys()
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = words
-                known.update((w, strength(restorer.word(w))) for w in new)
-                hidden = [strength(w) for w in restorer.spaced(lower)]
-                scores.append(max([0.0, *map(known.__getitem__, words), *hidden]))
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, SCORES)
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Letter counts of ordinary text and the evidence of words, both small."""
+
+    counts: np.ndarray
+    evidence: dict[str, float]
+
+    def scores(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` and ``score`` (0 to 1, higher is likelier toxic) for every row.
+
+        Only ``doc_id`` and ``text`` are read.  The score is the strongest evidence of
+        any word; a text that is null, empty or free of suspect words gets 0.
+        """
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = Scorer(self.counts, self.evidence)
+            for batch in batches:
+                scores = [scorer.score(text.as_py()) for text in batch.column(1)]
+                yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+
+        rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        return rows.mapInArrow(score, SCORES)
+
+    def without_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The documents that score below the threshold, all their columns unchanged."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = Scorer(self.counts, self.evidence)
+            for batch in batches:
+                yield batch.filter(pa.array([scorer.score(text.as_py()) < threshold for text in batch.column("text")], pa.bool_()))
+
+        return documents.mapInArrow(keep, documents.schema)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -223,8 +249,8 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_documents(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Learn from the labelled documents outside the held-out quarter and score all of them.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from the labelled documents outside the held-out quarter.
 
     The letter counts cover all texts.  The word evidence comes from about
     ``training_documents`` labelled rows, chosen by a hash of the id.
@@ -235,10 +261,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, training_documents:
     sample = F.broadcast(known.where(hash_share(F.col("doc_id"), share)))
     counts = letter_counts(documents)
     evidence = word_evidence(documents.select("doc_id", "text").join(sample, "doc_id"), Restorer(counts))
-    return toxicity_scores(documents, counts, evidence)
+    return ToxicityModel(counts, evidence)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision for every document."""
-    scores = score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    documents = read_table(spark, data_dir, "documents")
+    scores = fit_toxicity(documents, read_table(spark, data_dir, "labels")).scores(documents)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
