@@ -32,8 +32,8 @@ THRESHOLD = 0.3
 CAUTION = 3.0
 # Beginnings of a word that carry evidence, so that inflected forms share it.
 STEM_LETTERS = range(4, 13)
-# Words whose evidence a worker process keeps at hand.
-CACHED_WORDS = 1_000_000
+# Words whose evidence a worker process keeps at hand; past this many it starts afresh.
+CACHED_WORDS = 200_000
 
 SCORES = "doc_id bigint, score double"
 
@@ -53,7 +53,7 @@ _SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 _LONG_RUN = re.compile(r"([^\W\d_])\1\1")
 _DISGUISED = re.compile(r"(?=.*[a-z])(?:[a-z]|[0-9@$!|+*.\-_])+\Z", re.DOTALL)
 
-_CODES = np.zeros(256, dtype=np.int64)
+_CODES = np.zeros(256, dtype=np.int32)
 _CODES[ord("a") : ord("z") + 1] = range(1, _LETTERS)
 _CODES[ord("A") : ord("Z") + 1] = range(1, _LETTERS)
 
@@ -68,8 +68,11 @@ def letter_counts(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_LETTERS**3, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()):
-                codes = np.r_[0, 0, _CODES[np.frombuffer(text.as_py() or b"", dtype=np.uint8)], 0]
+            # Texts one after another, parted by a sign that is no letter.
+            joined = b"  ".join(text for text in batch.column(0).cast(pa.binary()).to_pylist() if text)
+            signs = np.frombuffer(joined, dtype=np.uint8)
+            for start in range(0, len(signs), 1 << 20):
+                codes = _CODES[signs[start : start + (1 << 20) + 2]]
                 total += np.bincount((codes[:-2] * _LETTERS + codes[1:-1]) * _LETTERS + codes[2:], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["letters", "n"])
@@ -193,21 +196,26 @@ class Scorer:
     def __init__(self, counts: np.ndarray, evidence: dict[str, float]):
         self._restorer = Restorer(counts)
         self._evidence = evidence
+        # Most words begin like no suspect one, which is quick to see.
+        self._beginnings = {stem[: STEM_LETTERS[0]] for stem in evidence}
         self._known: dict[str, float] = {}
 
     def _strength(self, word: str) -> float:
+        if (word + " ")[: STEM_LETTERS[0]] not in self._beginnings:
+            return 0.0
         return max((self._evidence.get(s, 0.0) for s in _stems(word)), default=0.0)
 
     def score(self, text: str | None) -> float:
         lower = (text or "").lower()
-        words = set(lower.split())
-        new = words - self._known.keys()
-        if len(self._known) + len(new) > CACHED_WORDS:
+        if len(self._known) > CACHED_WORDS:
             self._known.clear()
-            new = words
-        self._known.update((w, self._strength(self._restorer.word(w))) for w in new)
-        hidden = [self._strength(w) for w in self._restorer.spaced(lower)]
-        return max([0.0, *map(self._known.__getitem__, words), *hidden])
+        best, known = 0.0, self._known
+        for word in set(lower.split()):
+            strength = known.get(word)
+            if strength is None:
+                strength = known[word] = self._strength(self._restorer.word(word))
+            best = max(best, strength)
+        return max([best, *map(self._strength, self._restorer.spaced(lower))])
 
 
 @dataclass(frozen=True)
