@@ -19,7 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellhour.llm.staging import hash_share, read_table
@@ -29,7 +29,7 @@ TRAINING_DOCUMENTS = 20_000
 # Score from which a document counts as toxic.
 THRESHOLD = 0.3
 # Standard errors by which a word's share of toxic documents is lowered.
-CAUTION = 3.0
+CAUTION = 4.0
 # Beginnings of a word that carry evidence, so that inflected forms share it.
 STEM_LETTERS = range(4, 13)
 # Words whose evidence a worker process keeps at hand; past this many it starts afresh.
@@ -257,18 +257,28 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def _smallest_shingle() -> Column:
+    """Smallest hash of three ``words`` in a row: the same for copies and most near copies."""
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    return F.array_min(hashes)
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from the labelled documents outside the held-out quarter.
 
     The letter counts cover all texts.  The word evidence comes from about
-    ``training_documents`` labelled rows, chosen by a hash of the id.
+    ``training_documents`` labelled rows, chosen by a hash of the id.  Of near copies
+    among them one is used, since a text that comes a thousand times would make all its
+    words suspect.
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, training_documents / max(1, known.count()))
     # About training_documents rows of two numbers each.
     sample = F.broadcast(known.where(hash_share(F.col("doc_id"), share)))
     counts = letter_counts(documents)
-    evidence = word_evidence(documents.select("doc_id", "text").join(sample, "doc_id"), Restorer(counts))
+    known_texts = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("words", F.split(F.lower("text"), r"\s+"))
+    first = F.min_by(F.struct("text", "toxic"), "doc_id").alias("first")
+    evidence = word_evidence(known_texts.groupBy(_smallest_shingle()).agg(first).select("first.*"), Restorer(counts))
     return ToxicityModel(counts, evidence)
 
 
