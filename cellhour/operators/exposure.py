@@ -107,15 +107,6 @@ def exposure_counts(observations: DataFrame) -> DataFrame:
     return observations.groupBy("weather_category").agg(F.count(F.lit(1)).alias("weather_count"))
 
 
-def step_by_step_contingency(exposure: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Contingency table from separately computed exposure and occupied counts:
-    an inner join on category, which drops unmatched incidents and categories
-    without an occupied cell-hour."""
-    return exposure.join(occupied, "weather_category", "inner").withColumn(
-        "no_accident_count", F.col("weather_count") - F.col("accident_count")
-    )
-
-
 def category_persistence(observations: DataFrame) -> DataFrame:
     """Per category: the pairs (hour h, hour h + 1) of the same cell, and how
     many of them keep the category.

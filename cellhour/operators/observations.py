@@ -26,7 +26,8 @@ PAYLOAD_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("time", T.ArrayType(T.StringType())),
-                    T.StructField("weathercode", T.ArrayType(T.IntegerType())),
+                    # Read as text, so one code written otherwise does not lose the response.
+                    T.StructField("weathercode", T.ArrayType(T.StringType())),
                 ]
             ),
         ),
@@ -37,7 +38,8 @@ OBSERVATION_COLUMNS = ["weather_latitude", "weather_longitude", "weather_timesta
 
 
 def _is_object(body) -> F.Column:
-    return F.ltrim(body).startswith("{")
+    """Whether a body opens and closes as a JSON object, white space around it aside."""
+    return body.rlike(r"^[ \t\r\n]*+\{") & body.rlike(r"\}[ \t\r\n]*+\z")
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
@@ -57,14 +59,14 @@ def latest_usable_payloads(responses: DataFrame) -> DataFrame:
     """Per request, the hourly arrays of its usable attempt with the latest
     ``requested_at`` (ties: larger ``response_id``).
 
-    Usable attempts are shuffled by request into one partition per task slot
-    before the choice.  A payload is small in bytes but becomes thousands of
+    Usable attempts are shuffled by request into as many partitions as the session
+    sets for shuffles before the choice.  A payload is small in bytes but becomes thousands of
     hourly rows once exploded, so adaptive execution, which sizes partitions by
     the bytes it shuffles, would otherwise merge them all into one task; an
     explicit partition count is kept as it is, and the aggregate reuses it.
     """
-    slots = responses.sparkSession.sparkContext.defaultParallelism
-    usable = with_payload(responses).where("usable").repartition(slots, *REQUEST_KEY)
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = with_payload(responses).where("usable").repartition(partitions, *REQUEST_KEY)
     return usable.groupBy(*REQUEST_KEY).agg(
         F.max_by(
             F.struct(F.col("payload.hourly.time").alias("time"), F.col("payload.hourly.weathercode").alias("code")),
@@ -74,6 +76,12 @@ def latest_usable_payloads(responses: DataFrame) -> DataFrame:
     )
 
 
+def _whole_number(text) -> F.Column:
+    """The integer a JSON number stands for (``2`` and ``2.0`` alike), else null."""
+    value = text.try_cast("double")
+    return F.when(value == F.floor(value), value.try_cast("int"))
+
+
 def explode_hourly(payloads: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per (time, code) pair, paired by position and cut at the shorter
     array; unreadable times give no row.  ``keep_order`` keeps ``answered``, the
@@ -92,7 +100,7 @@ def explode_hourly(payloads: DataFrame, keep_order: bool = False) -> DataFrame:
         "weather_latitude",
         "weather_longitude",
         payload_timestamp(F.col("t")).alias("weather_timestamp"),
-        F.col("c").alias("weather_code"),
+        _whole_number(F.col("c")).alias("weather_code"),
         *order,
     ).where(F.col("weather_timestamp").isNotNull())
 
@@ -130,15 +138,17 @@ def answered_requests(responses: DataFrame) -> DataFrame:
 def payload_coordinate_drift(responses: DataFrame) -> DataFrame:
     """How far the coordinates a body reports lie from the requested cell."""
     body = F.col("body")
-    lat = F.get_json_object(body, "$.latitude")
-    lon = F.get_json_object(body, "$.longitude")
+    # Quoted numbers are text; as variants they keep their JSON type.
+    content = F.try_parse_json(body)
+    lat, lon = F.try_variant_get(content, "$.latitude", "string"), F.try_variant_get(content, "$.longitude", "string")
     numeric = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+    unquoted = [F.schema_of_variant(F.try_variant_get(content, f"$.{n}", "variant")) != "STRING" for n in ("latitude", "longitude")]
     drift = responses.where(_is_object(body)).select(
         "response_id",
         "latitude",
         "longitude",
-        F.when(lat.rlike(numeric), lat.cast("double")).alias("body_latitude"),
-        F.when(lon.rlike(numeric), lon.cast("double")).alias("body_longitude"),
+        F.when(lat.rlike(numeric) & unquoted[0], lat.cast("double")).alias("body_latitude"),
+        F.when(lon.rlike(numeric) & unquoted[1], lon.cast("double")).alias("body_longitude"),
     )
     return drift.where(F.col("body_latitude").isNotNull() & F.col("body_longitude").isNotNull()).withColumn(
         "drift",

@@ -25,7 +25,8 @@ def taxonomy_lookup(code_taxonomy: DataFrame, taxonomy: str = DEFAULT_TAXONOMY)
 
     Null list elements give no row; category names are kept exactly as stored.
     Evaluating the result raises an error if a code is listed under two
-    categories, so a job built on an ambiguous taxonomy fails without output.
+    categories, so a job built on an ambiguous taxonomy fails without output.  The
+    check is a filter, so it also runs where only codes or a count are read.
     """
     pairs = (
         code_taxonomy.where(F.col("taxonomy") == F.lit(taxonomy))
@@ -34,17 +35,10 @@ def taxonomy_lookup(code_taxonomy: DataFrame, taxonomy: str = DEFAULT_TAXONOMY)
         .distinct()
     )
     per_code = Window.partitionBy("weather_code")
-    checked = pairs.withColumn("listings", F.count(F.lit(1)).over(per_code)).select(
-        "weather_code",
-        F.when(
-            F.col("listings") > 1,
-            F.raise_error(F.format_string("taxonomy %s lists weather code %d twice", F.lit(taxonomy), F.col("weather_code"))),
-        )
-        .otherwise(F.col("weather_category"))
-        .cast("string")
-        .alias("weather_category"),
-    )
-    return checked
+    message = F.format_string("taxonomy %s lists weather code %d twice", F.lit(taxonomy), F.col("weather_code"))
+    single = F.when(F.col("listings") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    listed = pairs.withColumn("listings", F.count(F.lit(1)).over(per_code)).where(single)
+    return listed.select("weather_code", "weather_category")
 
 
 def lookup_for_join(lookup: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location:
             continue
         # A range on reported_at reaches the scan, so a file in arrival order
         # is read only where the month's rows lie.
-        start = dt.datetime.strptime(m, "%Y-%m")
+        # The bounds name their zone: a plain datetime would be read in that of the Python process.
+        start = dt.datetime.strptime(m, "%Y-%m").replace(tzinfo=dt.timezone.utc)
         end = (start + dt.timedelta(days=32)).replace(day=1)
         ts = F.col("reported_at")
         batch = collisions.where((ts >= F.lit(start)) & (ts < F.lit(end)))
@@ -42,7 +43,8 @@ def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location:
     return read_table(spark, location, COLLISIONS_SCHEMA.fieldNames())
 
 
-def collisions_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def collisions_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Current cases, merged month by month; a given ``location`` resumes after its last batch."""
     use_utc(spark)
     collisions = SourceTables(spark, data_dir).collisions
-    return merge_monthly_batches(spark, collisions, fresh_folder(spark, "collisions-current"))
+    return merge_monthly_batches(spark, collisions, location or fresh_folder(spark, "collisions-current"))

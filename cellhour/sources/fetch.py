@@ -14,6 +14,7 @@ The transport is any picklable callable ``(request: dict, attempt: int) ->
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -45,6 +46,22 @@ RETRY_STATUSES = (429, 500, 502, 503, 504)
 Transport = Callable[[dict, int], tuple]
 
 
+def is_answer(status: int | None, body: str | None) -> bool:
+    """Whether an attempt ends its request: a final refusal, or hourly arrays that can be read.
+
+    The service sometimes answers 200 with an error page or a cut-off body.
+    """
+    if status is None or status in RETRY_STATUSES:
+        return False
+    if status != 200:
+        return True
+    try:
+        hourly = json.loads(body or "")["hourly"]
+        return isinstance(hourly["time"], list) and isinstance(hourly["weathercode"], list)
+    except (ValueError, KeyError, TypeError):
+        return False
+
+
 class HttpTransport:
     """GET ``base_url`` with the request as query parameters and
     ``hourly=weathercode``; returns (status, body, error)."""
@@ -74,21 +91,22 @@ class HttpTransport:
 def _attempts(transport: Transport, max_attempts: int, backoff: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for requests in batches:
-            rows = []
+            # One request's bodies are held at a time.
             for request in requests.to_dict("records"):
+                rows = []
                 for attempt in range(1, max_attempts + 1):
                     sent = pd.Timestamp.now(tz="UTC")
                     status, body, error = transport(request, attempt)
                     rows.append({**request, "requested_at": sent, "attempt": attempt,
                                  "http_status": status, "body": body, "error": error})
-                    if status is not None and status not in RETRY_STATUSES:
+                    if is_answer(status, body):
                         break
                     if attempt < max_attempts and backoff > 0:
                         time.sleep(backoff * 2 ** (attempt - 1))
-            out = pd.DataFrame(rows, columns=ATTEMPT_SCHEMA.fieldNames())
-            out["attempt"] = out["attempt"].astype("Int32")
-            out["http_status"] = out["http_status"].astype("Int32")
-            yield out
+                out = pd.DataFrame(rows, columns=ATTEMPT_SCHEMA.fieldNames())
+                out["attempt"] = out["attempt"].astype("Int32")
+                out["http_status"] = out["http_status"].astype("Int32")
+                yield out
 
     return fetch
 
