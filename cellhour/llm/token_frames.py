@@ -12,14 +12,17 @@ the tables and decompresses only their frames.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 import zstandard
@@ -33,8 +36,10 @@ from cellhour.settings import fresh_folder
 
 END_ID = 2
 COMPRESSION_LEVEL = 3
-# Words whose ids a worker process keeps at hand; past this many it starts afresh.
-CACHED_WORDS = 600_000
+# Words whose ids a worker process keeps at hand; past this many it forgets the later half.
+CACHED_WORDS = 1_000_000
+# Texts that are tokenised together.
+GROUPED_TEXTS = 1_000
 
 # Numbers of the zstandard seekable format, and a free skippable-frame number.
 _DOCUMENTS_MAGIC = 0x184D2A50
@@ -48,48 +53,66 @@ MANIFEST = "shard int, path string, documents bigint, tokens bigint"
 DOCUMENT_TOKENS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
+# Western European letters, then signs: two pieces at most, which the model takes as they are.
+_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
 class WordTokenizer:
-    """Token ids of texts, with each distinct word tokenised once.
+    """Token ids of texts, with repeated words looked up instead of tokenised again.
 
-    For tokenizers that drop white space and ignore the case of A-Z, a text's ids
-    are the ids of its lower-cased words in a row.  Full stops and commas after a
-    letter are pieces of their own, so they are split off before the lookup.
+    For byte-level tokenizers that drop white space, ignore the case of A-Z and keep a
+    run of letters together: a text's ids are then the ids of its lower-cased words in
+    a row.  Arrow splits the texts, finds their distinct words and lays the ids of all
+    words end to end; only words not met before reach the tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[bytes, bytes] = {}
-        self._pieces: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        missing = [w for w in set(words) if w not in self._words]
-        if missing:
-            if len(self._words) + len(missing) > CACHED_WORDS:
-                self._words.clear()
-                missing = list(set(words))
-            self._add(missing)
-        return b"".join(map(self._words.__getitem__, words))
-
-    def _add(self, words: list[bytes]) -> None:
-        split = [_split_stops(w.lower()) for w in words]
-        new = [p for p in {piece for pair in split for piece in pair} if p not in self._pieces]
-        if len(self._pieces) + len(new) > 2 * CACHED_WORDS:
-            self._pieces.clear()
-            new = list({piece for pair in split for piece in pair})
-        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self._pieces.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new, encoded))
-        self._words.update((w, self._pieces[body] + self._pieces[stops]) for w, (body, stops) in zip(words, split))
-
-
-def _split_stops(word: bytes) -> tuple[bytes, bytes]:
-    body = word.rstrip(b".,")
-    if body != word and body and body.decode()[-1].isalpha():
-        return body, word[len(body) :]
-    return word, b""
+        self._model = self._tokenizer.model
+        # How the model spells the UTF-8 bytes of letters beyond ASCII.
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = {code: spelling.pre_tokenize_str(chr(code))[0][0] for code in range(0xAA, 0x100)}
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Per text its ids as little-endian unsigned 32-bit integers; a null text has none."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return iter([b""] * len(texts))
+        data = memoryview(ids.buffers()[2] or b"")
+        word_ends = np.frombuffer(ids.buffers()[1], dtype=np.int64, count=len(ids) + 1)
+        ends = word_ends[np.r_[0, np.cumsum(pc.list_value_length(words).to_numpy())]].tolist()
+        return (bytes(data[start:end]) for start, end in zip(ends, ends[1:]))
+
+    def _learn(self, words: list[str]) -> None:
+        new = set(words).difference(self._known)
+        if len(self._known) + len(new) > CACHED_WORDS:
+            # Words met first tend to be the frequent ones.
+            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+            new = set(words).difference(self._known)
+        other = []
+        for word in new:
+            if pieces := _LETTERS_AND_SIGNS.fullmatch(word):
+                letters, signs = pieces.groups()
+                tokens = self._model.tokenize(letters if letters.isascii() else letters.lower().translate(self._bytes))
+                if signs:
+                    tokens += self._model.tokenize(signs)
+                self._known[word] = _packed([t.id for t in tokens])
+            else:
+                other.append(word)
+        encoded = self._tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self._known.update((word, _packed(e.ids)) for word, e in zip(other, encoded))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -187,12 +210,14 @@ def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
         stream = writer = None
         count = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                if writer is None:
-                    stream = open_file(path, "wb")
-                    writer = ShardWriter(stream)
-                writer.add(doc_id, tokenizer.encode(text.as_py() or b"") + end)
-                count += 1
+            if writer is None and batch.num_rows:
+                stream = open_file(path, "wb")
+                writer = ShardWriter(stream)
+            for first in range(0, batch.num_rows, GROUPED_TEXTS):
+                group = batch.slice(first, GROUPED_TEXTS)
+                for doc_id, ids in zip(group.column(0).to_pylist(), tokenizer.encode(group.column(1))):
+                    writer.add(doc_id, ids + end)
+            count += batch.num_rows
         if writer is not None:
             writer.close()
             stream.close()

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellhour.llm import language, mixing, simhash, token_frames, toxicity
@@ -89,3 +90,16 @@ def test_empty_tables_give_no_rows(spark):
     assert simhash.without_near_copies(none).count() == 0
     assert mixing.mixed_documents(none).count() == 0
     assert token_frames.tokenized_documents(spark, none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_looked_up_words_give_the_ids_of_whole_texts():
+    tokenizer = token_frames.WordTokenizer(token_frames.default_tokenizer())
+    texts = [
+        None, "", "  ", " a  b ", "Foo.,x ... Foo.", "É İ ß Σας 1.5 a\u00a0b don't DON'T", "\ufb1d x", "a\x1cb",
+        "<|endoftext|> z", "word word$$$ wörd,", "x" * 50_000, "don' 's $'s", "日本語 text",
+    ]
+    plain = tokenizer._tokenizer
+    expected = [np.array(plain.encode(t or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert list(tokenizer.encode(pa.array(texts))) == expected
+    assert list(tokenizer.encode(pa.array(texts).slice(3, 4))) == expected[3:7]
+    assert list(tokenizer.encode(pa.array([], pa.string()))) == []
