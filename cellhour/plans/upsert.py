@@ -1,28 +1,40 @@
-"""Upserts into a stored Parquet table, keyed and bucketed.
-
-The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.  A merge
-reads only the buckets its batch touches (partition pruning), keeps the latest
-row per key, and overwrites just those buckets (dynamic partition overwrite).
-The overwrite writes into a staging folder and swaps the touched buckets in only
-when the job commits, so the stored files it reads stay in place for the whole
-job: a lost executor recomputes its tasks from them, and a failed job leaves
-the table as it was.  Re-applying a batch gives the same table, because the
-merge keeps the latest row and a batch row wins ties.
-
-A small log of applied batch ids lives beside the data (``_applied``), so a
-restarted run can skip the batches already merged.
+"""Keyed tables kept up to date in batches.
+
+A table is a set of runs: Parquet folders, each written once.  Applying a batch
+writes it as a new run without a shuffle, so its cost follows the batch and not the
+table.  Reading takes the latest row per key over the runs.  Once enough runs of one
+level have gathered, they are merged into one run of the next level: the runs to
+read stay few, and a row is rewritten once per level.
+
+A log beside the data names the runs that count.  A run is logged once it is
+complete, so what a failed job leaves behind is never read, a logged batch is not
+applied again, and a restarted job goes on after the last logged batch.  Runs that a
+merge replaced stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-SOURCE = "_incoming"
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+RUN = "_run"
+RUN_SCHEMA = "first bigint, last bigint, level int, batch_id string, folder string"
+
+
+class Run(NamedTuple):
+    """The batches ``first`` to ``last``; ``batch_id`` is null for merged runs."""
+
+    first: int
+    last: int
+    level: int
+    batch_id: str | None
+    folder: str
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -41,64 +53,67 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest.select(*keys, "_row.*")
 
 
-def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    location: str,
-    keys: list[str],
-    order: list[str],
-    buckets: int = 64,
-    exists: bool | None = None,
-) -> None:
-    """Merge ``batch`` into the table at ``location``: per key the row with the
-    greatest ``order`` survives; on equal ``order`` the incoming row replaces the
-    stored one.
-
-    Only stored buckets the batch touches are read (a semi join on the bucket
-    column, which dynamic partition pruning turns into a partition filter) and
-    only those are rewritten.  ``exists`` may be passed by callers that already
-    know whether the table has been created, to save a listing.
-    """
-    columns = batch.columns
-    incoming = batch.withColumns({BUCKET: F.pmod(F.xxhash64(*keys), F.lit(buckets)), SOURCE: F.lit(1)})
-    if exists is None:
-        exists = _exists(spark, location)
-    if exists:
-        touched = incoming.select(BUCKET).distinct()
-        # The stored schema is the batch's plus the bucket, so it is declared
-        # rather than inferred from file footers on every batch.
-        stored_schema = T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.LongType())])
-        stored = (
-            spark.read.schema(stored_schema)
-            .parquet(location)
-            .join(touched, BUCKET, "left_semi")
-            .select(*columns, BUCKET)
-            .withColumn(SOURCE, F.lit(0))
+class KeyedTable:
+    """The table at ``location``: per key the row with the greatest ``order``; on
+    equal ``order`` the row of the later batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        keys: list[str],
+        order: list[str] | None = None,
+        merge_after: int = 8,
+    ):
+        self._spark = spark
+        self._location = location
+        self._schema = schema
+        self._keys = keys
+        self._order = order or []
+        self._merge_after = merge_after
+        log = f"{location}/log"
+        # One row per batch or merge.
+        logged = spark.read.schema(RUN_SCHEMA).parquet(log).collect() if _exists(spark, log) else []
+        self._runs = [Run(*row) for row in logged]
+
+    @property
+    def applied(self) -> set[str]:
+        """Ids of the batches that the table holds."""
+        return {run.batch_id for run in self._runs if run.batch_id is not None}
+
+    def current_runs(self) -> list[Run]:
+        """The runs that no merge has replaced, oldest first."""
+        return sorted(
+            run
+            for run in self._runs
+            if not any(m.level > run.level and m.first <= run.first and run.last <= m.last for m in self._runs)
         )
-        merged = latest_rows(stored.unionByName(incoming), keys, [*order, SOURCE])
-    else:
-        merged = latest_rows(incoming, keys, [*order, SOURCE])
-    (
-        merged.select(*columns, BUCKET)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(location)
-    )
-
-
-def applied_batches(spark: SparkSession, location: str) -> set[str]:
-    """Ids of the batches already merged into the table at ``location``."""
-    log = f"{location}/_applied"
-    if not _exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.schema(APPLIED_SCHEMA).parquet(log).collect()}
-
-
-def record_batch(spark: SparkSession, location: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA).write.mode("append").parquet(f"{location}/_applied")
-
 
-def read_table(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(location).select(*columns)
+    def apply(self, batch: DataFrame, batch_id: str) -> None:
+        """Add a batch, unless it has been applied before."""
+        if batch_id in self.applied:
+            return
+        number = max((run.last for run in self._runs), default=-1) + 1
+        self._add(batch, number, number, 0, batch_id)
+        level = 0
+        while len(gathered := [run for run in self.current_runs() if run.level == level]) >= self._merge_after:
+            level += 1
+            self._add(self._latest(gathered), gathered[0].first, gathered[-1].last, level, None)
+
+    def read(self) -> DataFrame:
+        runs = self.current_runs()
+        return self._latest(runs) if runs else self._spark.createDataFrame([], self._schema)
+
+    def _latest(self, runs: list[Run]) -> DataFrame:
+        # The schema is declared, so no file footers are read for it.
+        reader = self._spark.read.schema(self._schema)
+        parts = [reader.parquet(f"{self._location}/{r.folder}").withColumn(RUN, F.lit(r.last)) for r in runs]
+        rows = latest_rows(reduce(DataFrame.unionAll, parts), self._keys, [*self._order, RUN])
+        return rows.select(*self._schema.fieldNames())
+
+    def _add(self, rows: DataFrame, first: int, last: int, level: int, batch_id: str | None) -> None:
+        run = Run(first, last, level, batch_id, f"runs/{first}-{last}-{uuid.uuid4().hex}")
+        rows.select(*self._schema.fieldNames()).write.parquet(f"{self._location}/{run.folder}")
+        self._spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self._location}/log")
+        self._runs.append(run)

@@ -25,7 +25,7 @@ from cellhour.plans.collisions import (
     REQUEST_PLAN_SQL,
     WINDOW_SCAN_SQL,
 )
-from cellhour.plans.upsert import upsert
+from cellhour.plans.upsert import KeyedTable
 
 
 def _tables(spark: SparkSession, data_dir: str) -> SourceTables:
@@ -126,15 +126,11 @@ def weather_hourly_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly feed merged into one current record per cell-hour, upserted into
     a stored table keyed by cell and hour."""
     tables = _tables(spark, data_dir)
+    current = hist.weather_hourly_current(tables.weather_hourly)
     location = fresh_folder(spark, "weather-hourly-current")
-    upsert(
-        spark,
-        hist.weather_hourly_current(tables.weather_hourly),
-        location,
-        keys=hist.CELL_HOUR,
-        order=["ingested_at", "obs_id"],
-    )
-    return spark.read.parquet(location).select(*hist.CELL_HOUR, "weather_code", "obs_id", "ingested_at")
+    table = KeyedTable(spark, location, current.schema, hist.CELL_HOUR, ["ingested_at", "obs_id"])
+    table.apply(current, "feed")
+    return table.read().select(*hist.CELL_HOUR, "weather_code", "obs_id", "ingested_at")
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

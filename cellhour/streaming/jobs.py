@@ -15,14 +15,17 @@ from cellhour.functions.columns import hours_between
 from cellhour.operators import incidents as inc
 from cellhour.operators.history import CELL_HOUR
 from cellhour.plans.collisions import PREPARED_ROWS_SQL, STRICT_PARSE_SQL
-from cellhour.plans.upsert import latest_rows, read_table
+from cellhour.plans.upsert import latest_rows
 from cellhour.settings import fresh_folder, table_path, use_utc
 from cellhour.sources.tables import COLLISIONS_SCHEMA, WEATHER_HOURLY_SCHEMA
 from cellhour.streaming.sinks import run_into_table
 
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1_000
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table read as a stream, file by file in arrival order.
+
+def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet table read as a stream, its files in arrival order.
 
     ``path`` may be a folder of files or a single file; a file stream source
     watches folders, so a single file is read as its folder filtered to that
@@ -62,52 +65,48 @@ def latest_feed_records(batch: DataFrame) -> DataFrame:
     return latest_rows(batch.dropDuplicates(["obs_id"]), CELL_HOUR, ["ingested_at", "obs_id"])
 
 
-def maintain_occupied_cell_hours(spark: SparkSession, source: str, location: str, checkpoint: str) -> DataFrame:
+def maintain_occupied_cell_hours(spark: SparkSession, source: str, location: str) -> DataFrame:
     stream = occupied_cell_hours_stream(read_stream(spark, source, COLLISIONS_SCHEMA))
-    keys = ["latitude_rounded", "longitude_rounded", "collision_timestamp"]
-    run_into_table(spark, stream, location, checkpoint, keys=keys)
-    return read_table(spark, location, [*keys, "incidents", "first_reported_at"])
+    return run_into_table(spark, stream, location, ["latitude_rounded", "longitude_rounded", "collision_timestamp"])
 
 
-def maintain_report_delay_counts(spark: SparkSession, source: str, location: str, checkpoint: str) -> DataFrame:
+def maintain_report_delay_counts(spark: SparkSession, source: str, location: str) -> DataFrame:
     stream = report_delay_stream(read_stream(spark, source, COLLISIONS_SCHEMA))
-    run_into_table(spark, stream, location, checkpoint, keys=["jurisdiction"], buckets=4)
-    return read_table(spark, location, ["jurisdiction", "reports", "late_reports", "unparsed"])
+    return run_into_table(spark, stream, location, ["jurisdiction"])
 
 
-def maintain_weather_hourly_current(spark: SparkSession, source: str, location: str, checkpoint: str) -> DataFrame:
-    stream = read_stream(spark, source, WEATHER_HOURLY_SCHEMA)
-    run_into_table(
+def maintain_weather_hourly_current(spark: SparkSession, source: str, location: str) -> DataFrame:
+    current = run_into_table(
         spark,
-        stream,
+        read_stream(spark, source, WEATHER_HOURLY_SCHEMA),
         location,
-        checkpoint,
-        keys=CELL_HOUR,
+        CELL_HOUR,
         order=["ingested_at", "obs_id"],
         output_mode="append",
         prepare_batch=latest_feed_records,
     )
-    return read_table(spark, location, [*CELL_HOUR, "weather_code", "obs_id", "ingested_at"])
+    return current.select(*CELL_HOUR, "weather_code", "obs_id", "ingested_at")
 
 
-def streaming_occupied_cell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_occupied_cell_hours(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Prepared incidents per occupied cell-hour; a given ``location`` resumes with the files that are new."""
     use_utc(spark)
-    run = fresh_folder(spark, "occupied-stream")
-    return maintain_occupied_cell_hours(spark, table_path(data_dir, "collisions"), f"{run}/table", f"{run}/state")
+    source = table_path(data_dir, "collisions")
+    return maintain_occupied_cell_hours(spark, source, location or fresh_folder(spark, "occupied-stream"))
 
 
-def streaming_report_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_report_delay_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Late and unreadable reports per agency; a given ``location`` resumes with the files that are new."""
     use_utc(spark)
-    run = fresh_folder(spark, "delay-stream")
-    return maintain_report_delay_counts(spark, table_path(data_dir, "collisions"), f"{run}/table", f"{run}/state")
+    source = table_path(data_dir, "collisions")
+    return maintain_report_delay_counts(spark, source, location or fresh_folder(spark, "delay-stream"))
 
 
-def weather_hourly_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_hourly_stream_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The latest feed record per cell-hour; a given ``location`` resumes with the files that are new."""
     use_utc(spark)
-    run = fresh_folder(spark, "feed-stream")
-    return maintain_weather_hourly_current(
-        spark, table_path(data_dir, "weather_hourly"), f"{run}/table", f"{run}/state"
-    )
+    source = table_path(data_dir, "weather_hourly")
+    return maintain_weather_hourly_current(spark, source, location or fresh_folder(spark, "feed-stream"))
 
 
 # DuckDB statements (tables as views under their own names) stating the

@@ -1,40 +1,41 @@
-"""Running a streaming aggregation into a stored, keyed table.
+"""Running a stream into a stored, keyed table.
 
-Each micro-batch is upserted into a bucketed Parquet table (see
-:mod:`cellhour.plans.upsert`).  The stream's checkpoint records the source
-offsets and aggregation state, and the upsert is idempotent, so a restarted
-query neither loses nor double counts rows: a micro-batch replayed after a
-failure rewrites the same values.
+Each micro-batch is added to a keyed table (see :mod:`cellhour.plans.upsert`) under
+its number.  The stream's checkpoint records the source offsets and aggregation
+state, and a micro-batch replayed after a failure is not applied twice, so a
+restarted query neither loses nor double counts rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellhour.plans.upsert import upsert
+from cellhour.plans.upsert import KeyedTable
 
 
 def run_into_table(
     spark: SparkSession,
     stream: DataFrame,
     location: str,
-    checkpoint: str,
     keys: list[str],
     order: list[str] | None = None,
     output_mode: str = "update",
     prepare_batch=None,
-    buckets: int = 16,
-) -> None:
-    """Process everything the source holds now (``availableNow``), merging each
-    micro-batch into the table at ``location``, then stop."""
+) -> DataFrame:
+    """Process everything the source holds now (``availableNow``), then stop and
+    return the table.
+
+    ``location`` holds the table and the stream's state together.  Run again with
+    the same ``location``, the stream goes on with the files that have come since.
+    """
+    table = KeyedTable(spark, f"{location}/table", stream.schema, keys, order)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare_batch(batch) if prepare_batch is not None else batch
-        upsert(spark, rows, location, keys=keys, order=order or [], buckets=buckets)
+        table.apply(prepare_batch(batch) if prepare_batch is not None else batch, str(batch_id))
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{location}/state")
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
@@ -42,3 +43,4 @@ def run_into_table(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return table.read()

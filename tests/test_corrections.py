@@ -81,9 +81,9 @@ def test_monthly_merge_keeps_the_first_and_last_hours_in_any_zone(spark):
     try:
         os.environ["TZ"] = "America/Los_Angeles"
         time.tzset()
-        assert merge_monthly_batches(spark, collisions.where("case_id < 2"), location, buckets=2).count() == 2
+        assert merge_monthly_batches(spark, collisions.where("case_id < 2"), location).count() == 2
         # A second run goes on after the month already merged.
-        assert merge_monthly_batches(spark, collisions, location, buckets=2).count() == 4
+        assert merge_monthly_batches(spark, collisions, location).count() == 4
     finally:
         os.environ["TZ"] = zone
         time.tzset()
