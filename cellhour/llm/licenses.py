@@ -2,9 +2,10 @@
 
 Short phrases are matched word by word.  Longer notices, often reworded or cut,
 are found as sets of words: a line counts when it holds enough of a notice's
-words.  Words are put into one order for all texts, rarest first; a line that
-holds enough of a notice must share one of the notice's first words, which leaves
-few lines to compare.
+words, and so does a run of words across line ends that is little longer than the
+notice, since notices are often wrapped.  Words are put into one order for all
+texts, rarest first; a piece of text that holds enough of a notice must share one
+of the notice's first words, which leaves few pieces to compare.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ NOTICES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2.0",
 }
-# Least share of a notice's distinct words that a line must hold.
+# Least share of a notice's distinct words that a line or run must hold.
 CONTAINMENT = 0.8
 
 # ASCII signs that are neither letters nor digits.
@@ -50,10 +51,19 @@ def _least_shared(words: list, containment: float) -> int:
     return math.ceil(containment * len(words) - 1e-9)
 
 
+def run_length(notice: str, containment: float) -> int:
+    """Words of a run across line ends that may hold a notice: its own, and as many more as may be missing."""
+    return math.ceil(sum(1 for w in re.split(_GAP, notice) if w) / containment)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _words(text: Column) -> Column:
+    return F.split(text, f"{_GAP}++")
+
+
 def _phrase_places(spaced: Column, phrase: str) -> Column:
     """How often a phrase stands in ``spaced`` (words with a space before and after
     each), and the numbers of its first and last start; null if it is missing."""
@@ -88,10 +98,11 @@ def phrase_labels(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
 
 
 def notice_matches(documents: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Lines that hold at least the given share of a notice's words.
+    """Documents with a line or a run of words that holds at least the given share of a notice's words.
 
-    Returns ``key`` (of the document's row), ``line``, ``label`` and ``share``.
-    Only words that some notice has can be shared, so lines are reduced to those.
+    Returns ``key`` (of the document's row), ``label`` and ``share``.  A line may be
+    of any length; a run has ``run_length`` words and may cross line ends.  Only words
+    that some notice has can be shared, so texts are reduced to those.
     """
     wanted = {label: notice_words(text) for label, text in notices.items()}
     vocabulary = sorted({w for words in wanted.values() for w in words})
@@ -99,32 +110,52 @@ def notice_matches(documents: DataFrame, notices: dict[str, str] = NOTICES, cont
     rows = documents.select(F.xxhash64(F.col("doc_id").cast("bigint"), text).alias("key"), F.lower(text).alias("body"))
 
     # The global order: number of documents with each word, rarest first.
-    known = F.array(*map(F.lit, vocabulary))
-    held = rows.select(F.explode(F.array_intersect(known, F.split("body", f"{_GAP}++"))).alias("word"))
-    frequency = {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
+    in_text = F.array_intersect(F.array(*map(F.lit, vocabulary)), _words(F.col("body")))
+    frequency = {r["word"]: r["n"] for r in rows.select(F.explode(in_text).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
 
     least = {label: _least_shared(words, containment) for label, words in wanted.items()}
+    spans = {label: run_length(text, containment) for label, text in notices.items()}
     prefixes = []
     for label, words in wanted.items():
         ranked = sorted(words, key=rank.__getitem__)
-        prefixes += [(w, label, i, len(ranked), least[label], ranked) for i, w in enumerate(ranked[: len(ranked) - least[label] + 1])]
-    schema = "word string, label string, place int, size int, least int, words array<string>"
+        prefixes += [(w, label, i, len(ranked), least[label], spans[label], ranked) for i, w in enumerate(ranked[: len(ranked) - least[label] + 1])]
+    schema = "word string, label string, place int, size int, least int, span int, words array<string>"
     # A few rows per notice.
     first_words = F.broadcast(documents.sparkSession.createDataFrame(prefixes, schema))
 
-    lines = rows.select("key", F.posexplode(F.split("body", r"[\r\n]++")).alias("line", "content"))
-    reduced = lines.select(
-        "key", "line", F.array_intersect(F.array(*map(F.lit, order)), F.split("content", f"{_GAP}++")).alias("held")
-    ).where(F.size("held") >= min(least.values(), default=1))
-    met = reduced.select("key", "line", "held", F.posexplode("held").alias("at", "word")).join(first_words, "word")
+    # No part of a text holds more of a notice than the whole text.
+    def enough(held: Column) -> Column:
+        tests = [F.size(F.array_intersect(held, F.array(*map(F.lit, words)))) >= least[label] for label, words in wanted.items()]
+        return reduce(Column.__or__, tests, F.lit(False))
+
+    # Bound as an element, the words of a text are looked up once for all notices.
+    likely = rows.where(F.exists(F.array(in_text), enough))
+    # Pieces of twice the longest run, each starting one run after the last, hold every run whole.
+    step = max(spans.values(), default=1)
+    words = _words(F.col("body"))
+    lines = F.transform(F.split("body", r"[\r\n]++"), lambda line: F.struct(F.lit(True).alias("line"), _words(line).alias("content")))
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.size("all") - 1, F.lit(step)),
+        lambda i: F.struct(F.lit(False).alias("line"), F.slice("all", i + 1, 2 * step).alias("content")),
+    )
+    parts = likely.select("key", lines.alias("lines"), words.alias("all")).select("key", F.inline(F.concat("lines", pieces)))
+    reduced = parts.select("key", "line", "content", F.array_intersect(F.array(*map(F.lit, order)), "content").alias("held")).where(
+        F.size("held") >= min(least.values(), default=1)
+    )
+    met = reduced.select("*", F.posexplode("held").alias("at", "word")).join(first_words, "word")
     # The first word that both share leaves no more than this to share.
     left = F.least(F.col("size") - F.col("place"), F.size("held") - F.col("at"))
     possible = met.where((F.size("held") >= F.col("least")) & (left >= F.col("least")))
-    shared = F.size(F.array_intersect("words", "held"))
-    return possible.select("key", "line", "label", "size", "least", shared.alias("shared")).where("shared >= least").select(
-        "key", "line", "label", (F.col("shared") / F.col("size")).alias("share")
+    in_part = F.size(F.array_intersect("words", "held"))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("content") - F.col("span") + 1)),
+        lambda i: F.size(F.array_intersect("words", F.slice("content", i, F.col("span")))),
+    )
+    shared = F.when(F.col("line") | (in_part < F.col("least")), in_part).otherwise(F.array_max(runs))
+    return possible.select("key", "label", "size", "least", shared.alias("shared")).where("shared >= least").select(
+        "key", "label", (F.col("shared") / F.col("size")).alias("share")
     ).distinct()
 
 
@@ -137,7 +168,7 @@ def license_labels(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
     first and the last of them start, null without any), ``base_labels`` and
     ``labels`` (with those of the notices; sorted, joined by commas, empty if there
     are none) and ``score``: 1 with a phrase, else the largest share of a notice
-    that a line holds, else 0.  Null texts count as empty; repeated rows are
+    that a line or run holds, else 0.  Null texts count as empty; repeated rows are
     returned as often as they come.
     """
     base = phrase_labels(documents, phrases)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
+import textwrap
 
 from cellhour.llm import licenses
 from cellhour.llm.staging import read_table
@@ -24,12 +27,15 @@ def plain(text: str | None) -> tuple:
 
 def plain_notices(text: str | None) -> set[str]:
     found = set()
-    for line in re.split(r"[\r\n]+", text or ""):
-        held = set(re.split(licenses._GAP, line.lower()))
-        for label, notice in licenses.NOTICES.items():
-            wanted = set(licenses.notice_words(notice))
-            if len(wanted & held) >= licenses.CONTAINMENT * len(wanted) - 1e-9:
-                found.add(label)
+    lines = [set(re.split(licenses._GAP, line.lower())) for line in re.split(r"[\r\n]+", text or "")]
+    words = [w for w in re.split(licenses._GAP, (text or "").lower()) if w]
+    for label, notice in licenses.NOTICES.items():
+        wanted = set(licenses.notice_words(notice))
+        # A wrapped notice: as many words in a row as the notice has, and a quarter more.
+        span = math.ceil(len([w for w in re.split(licenses._GAP, notice) if w]) * 1.25)
+        runs = (set(words[i : i + span]) for i in range(max(1, len(words) - span + 1)))
+        if any(len(wanted & held) >= licenses.CONTAINMENT * len(wanted) - 1e-9 for held in itertools.chain(lines, runs)):
+            found.add(label)
     return found
 
 
@@ -54,6 +60,30 @@ def test_labels_on_odd_texts(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
 
 
+def test_wrapped_notices_are_found(spark):
+    # Usual openings of licence files, wrapped at 70 characters.
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction'
+    )
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:"
+    )
+    # Up to 120 words before the notice, so that it starts at any place of a piece.
+    texts = {
+        (label, before): "word " * before + "\n\n# " + "\n# ".join(textwrap.wrap(text, 70)) + "\n\nmore words"
+        for label, text in (("mit", mit), ("apache-2", apache), ("bsd", bsd))
+        for before in range(0, 121, 8)
+    }
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_labels(documents, phrases={"no such phrase": "none"}).collect()}
+    assert [found[i] for i in range(len(texts))] == [label for label, _ in texts]
+
+
 def test_labels_on_the_small_documents(spark, small_dir):
     check(read_table(spark, small_dir, "documents"))
 
