@@ -63,6 +63,24 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert {(r["lang_pred"], r["score"]) for r in nothing} == {("und", 0.0)}
 
 
+def test_a_language_with_one_short_text_leaves_the_others_alone(spark, small_dir):
+    documents = read_table(spark, small_dir, "documents").select("doc_id", "text", "lang")
+    true = {r["doc_id"]: r["lang"] for r in documents.collect()}
+    # A made-up language with a single document.
+    tiny = spark.createDataFrame([(-1, "aa zz", "aa")], documents.schema)
+    samples = language.language_samples(documents.where("doc_id % 3 <> 1").unionByName(tiny))
+    rows = language.identify_languages(documents.where("doc_id % 3 = 1"), samples).where("lang_pred <> 'und'").collect()
+    assert samples["aa"] == b"aa zz\n" and np.mean([r["lang_pred"] == true[r["doc_id"]] for r in rows]) > 0.9
+
+
+def test_short_texts_fill_a_sample(spark):
+    # Made-up texts of two words.
+    texts = spark.range(5_000).selectExpr("id AS doc_id", "'some words' AS text", "'en' AS lang")
+    one = spark.createDataFrame([(-1, "langer text " * 3_000, "de"), (-2, "12 34", "fr")], texts.schema)
+    samples = language.language_samples(texts.unionByName(one))
+    assert {lang: len(sample) for lang, sample in samples.items()} == {"en": language.DICTIONARY_BYTES, "de": language.DICTIONARY_BYTES}
+
+
 def test_disguised_words_are_read():
     text = b"stupid plain words are stupid and the moron is an idiot " * 50
     codes = toxicity._CODES[np.frombuffer(text, dtype=np.uint8)]
