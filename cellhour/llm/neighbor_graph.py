@@ -1,7 +1,8 @@
 """Near copies among embeddings, by range search in a robust-pruned flat graph.
 
 Vectors are dealt into cells around centroids, each into its nearest few, so cells
-overlap.  Every cell (or tile of a crowded one) links its vectors into a graph whose
+overlap; a vector is searched for in its nearest cell.  How many cells a vector needs
+so that others meet it there is measured on some vectors.  Every cell (or tile of a crowded one) links its vectors into a graph whose
 neighbour lists are pruned to point in different directions.  A vector's lists from
 all its cells are united.  A search starts at the graph's medoids, walks greedily
 towards the query, and once inside the wanted range expands every vector it
@@ -24,7 +25,7 @@ from cellhour.llm.staging import hash_share, read_table, staged
 MIN_COSINE = 0.9
 # Vectors of one graph; cells with more are split into tiles.
 TILE_ROWS = 4096
-# Cells a vector is stored in.
+# Cells a vector is stored in at least.
 CELLS_PER_VECTOR = 2
 # Vectors the centroids are fitted on, on average, and most centroids.
 TRAINING_VECTORS = 20_000
@@ -37,7 +38,8 @@ MEDOIDS = 64
 BEAM = 32
 # Queries walked at once, and vectors each of them expands in a step.
 QUERY_BLOCK, STEP = 512, 4
-LEAST_RECALL = 0.9
+# Average share of a vector's links to find, and to have within reach of its search.
+LEAST_RECALL, LEAST_REACH = 0.9, 0.98
 AUDIT_QUERIES = 500
 
 
@@ -73,14 +75,45 @@ def fit_centroids(points: DataFrame, rows: int, tile_rows: int = TILE_ROWS, roun
     return centres
 
 
-def in_cells(points: DataFrame, centres: np.ndarray) -> DataFrame:
+def cells_needed(distinct: DataFrame, audit: DataFrame, centres: np.ndarray, min_cosine: float) -> int:
+    """Cells each vector must be stored in so that searches of one cell can meet their links.
+
+    The audited vectors are compared with all others.  On average over those with
+    links, ``LEAST_REACH`` of a vector's links must be stored in its nearest cell.
+    """
+    queries = audit.select("node", "unit").collect()
+    if len(centres) <= CELLS_PER_VECTOR or not queries:
+        return CELLS_PER_VECTOR
+    ids, q = np.array([r["node"] for r in queries]), np.array([r["unit"] for r in queries])
+    home = np.argsort(-(q.astype(np.float32) @ centres.T), axis=1, kind="stable")[:, 0]
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["unit"])
+                a, b = np.nonzero((x @ q.T >= min_cosine) & (batch["node"].to_numpy()[:, None] != ids))
+                # Which of the vector's nearest cells the query's cell is.
+                place = np.argsort(np.argsort(-(x.astype(np.float32) @ centres.T), axis=1, kind="stable"), axis=1)[a, home[b]]
+                yield pd.DataFrame({"node": ids[b], "place": place, "links": batch["copies"].to_numpy()[a]}).groupby(["node", "place"], as_index=False).sum()
+
+    met = distinct.mapInPandas(places, "node bigint, place bigint, links bigint").groupBy("node", "place").agg(F.sum("links").alias("links")).collect()
+    totals: dict[int, int] = {}
+    for r in met:
+        totals[r["node"]] = totals.get(r["node"], 0) + r["links"]
+    reach = np.zeros(len(centres))
+    for r in met:
+        reach[r["place"]] += r["links"] / totals[r["node"]] / len(totals)
+    return max(CELLS_PER_VECTOR, int(np.argmax(np.cumsum(reach) >= LEAST_REACH)) + 1)
+
+
+def in_cells(points: DataFrame, centres: np.ndarray, cells: int = CELLS_PER_VECTOR) -> DataFrame:
     """Each point in its nearest cells; ``home`` marks the nearest of all."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 near = np.argsort(-(np.stack(batch["unit"]).astype(np.float32) @ centres.T), axis=1, kind="stable")
-                for i in range(min(CELLS_PER_VECTOR, len(centres))):
+                for i in range(min(cells, len(centres))):
                     yield batch.assign(cell=near[:, i].astype(np.int32), home=i == 0)
 
     return points.mapInPandas(place, "node bigint, copies bigint, unit array<double>, cell int, home boolean")
@@ -127,17 +160,20 @@ def range_search(x: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: f
     """Pairs (query, vector) of at least the given cosine, block by block.
 
     Every query keeps the vectors it has met.  It expands the best unexpanded ones
-    among its ``beam`` best and all that lie in range, until none is left.
+    among its ``beam`` best and all that lie in range, until none is left.  A beam as
+    wide as the graph compares all vectors.
     """
     spread = np.random.default_rng(1).permutation(len(x))[: 4 * MEDOIDS]
     # Of each part of the sample the vector closest to the part's mean.
     medoids = np.unique([part[np.argmax(x[part] @ x[part].mean(axis=0))] for part in np.array_split(spread, MEDOIDS) if len(part)])
+    if beam >= len(x):
+        medoids = np.arange(len(x))
     for start in range(0, len(queries), QUERY_BLOCK):
         q = queries[start : start + QUERY_BLOCK]
         met = np.full((len(q), len(x)), -2, dtype=np.float32)
         waiting = np.zeros((len(q), len(x)), dtype=bool)
         met[:, medoids] = q @ x[medoids].T
-        waiting[:, medoids] = True
+        waiting[:, medoids] = beam < len(x)
         live = np.arange(len(q))
         while live.size:
             known = met[live]
@@ -221,7 +257,7 @@ def near_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: i
     Vectors without a direction link with nothing.  Equal vectors are searched once
     and counted as often as they come.  No pair below the threshold is ever linked; the search is
     audited against a full comparison of some queries and repeated with a wider beam
-    while it finds too few.
+    while it finds too few.  If even a full comparison within cells does, an error is raised.
     """
     points = staged(clean_vectors(vectors), "unit-vectors")
     distinct = staged(
@@ -229,7 +265,9 @@ def near_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: i
         "distinct-vectors",
     ).select("node", "copies", "unit")
     rows = distinct.count()
-    stored = staged(in_cells(distinct, fit_centroids(distinct, rows, tile_rows)), "cells")
+    audit = distinct.where(hash_share(F.col("node"), AUDIT_QUERIES / max(1, rows)))
+    centres = fit_centroids(distinct, rows, tile_rows)
+    stored = staged(in_cells(distinct, centres, cells_needed(distinct, audit, centres, min_cosine)), "cells")
     # One row per cell, of which there are at most as many as centroids.
     tiles = F.broadcast(stored.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles")))
     tiled = stored.join(tiles, "cell").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
@@ -248,11 +286,14 @@ def near_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: i
         "cell", every.alias("tile"), F.col("tile").alias("from_tile"), "node", "copies", "unit", F.array().cast("array<bigint>").alias("near"), F.lit(True).alias("query")
     )
     searches = shelves.unionByName(asked).groupBy("cell", "tile", "from_tile")
-    audit = distinct.where(hash_share(F.col("node"), AUDIT_QUERIES / max(1, rows)))
     while True:
         met = staged(searches.applyInPandas(_linked(min_cosine, beam), "node bigint, found bigint, other bigint"), "range-search")
-        if recall(distinct, audit, met, min_cosine) >= LEAST_RECALL or beam >= tile_rows:
+        found = recall(distinct, audit, met, min_cosine)
+        if found >= LEAST_RECALL:
             break
+        # Tiles are dealt by hash, so some hold more than the wanted rows.
+        if beam >= 4 * tile_rows:
+            raise RuntimeError(f"the search finds {found:.3f} of the links, less than {LEAST_RECALL}")
         beam *= 4
 
     counts = met.groupBy("node").agg(F.sum("found").alias("found"))
@@ -269,7 +310,7 @@ def near_copies(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: i
 
 
 def recall(distinct: DataFrame, audit: DataFrame, met: DataFrame, min_cosine: float) -> float:
-    """Share of the links of the audited vectors that the search has found.
+    """Share of its links that the search has found for an audited vector, on average over those with links.
 
     The audited vectors, a few hundred at any size, are compared with all others.
     """
@@ -288,8 +329,9 @@ def recall(distinct: DataFrame, audit: DataFrame, met: DataFrame, min_cosine: fl
 
     true = distinct.mapInPandas(compare, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
     got = met.groupBy("node").agg(F.sum("found").alias("found"))
-    links, found = true.join(got, "node").agg(F.sum("links"), F.sum(F.least("links", "found"))).first()
-    return found / links if links else 1.0
+    share = F.least(F.lit(1.0), F.coalesce("found", F.lit(0)) / F.col("links"))
+    average = true.where("links > 0").join(got, "node", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if average is None else average
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
