@@ -28,12 +28,12 @@ def test_links_across_cells_are_found(spark):
     # Pairs without clusters, which cells often part, beside one large group.
     random = np.random.default_rng(3)
     x = random.normal(size=(1_200, 32))
-    x[600:] = x[:600] + 0.42 * random.normal(size=(600, 32))
+    x[600:] = x[:600] + 0.85 * random.normal(size=(600, 32))
     x = np.concatenate([x, random.normal(size=32) + 0.1 * random.normal(size=(150, 32))])
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
-    found = {r["vec_id"]: r["n_links"] for r in neighbor_graph.near_copies(vectors, tile_rows=64).collect()}
+    found = {r["vec_id"]: r["n_links"] for r in neighbor_graph.near_copies(vectors, min_cosine=0.7, tile_rows=64).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    true = (unit @ unit.T >= 0.7).sum(axis=1) - 1
     got = np.array([found[i] for i in range(len(x))])
     paired = np.flatnonzero(true[:1_200])
     assert (got <= true).all() and (got[paired] / true[paired]).mean() >= 0.95
