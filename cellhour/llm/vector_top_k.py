@@ -188,10 +188,6 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     candidates = candidates.select(F.col("vec_id").cast("bigint"), _stepped("vector").alias("vector")).where(
         "vec_id IS NOT NULL AND vector IS NOT NULL"
     )
-    # Copies of a vector tie, so only those with the smallest ids can be among the k best.
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    ranked = candidates.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1)
-    candidates = staged(ranked.drop("copy"), "candidates")
     (query_count, longest, _), (candidate_count, _, largest) = _extent(queries), _extent(candidates)
     grid = _Grid(candidates, query_count, candidate_count)
     # No score lies further from 0 than that of the longest query with the largest component.
