@@ -28,6 +28,8 @@ BINS = 1024
 # Queries and candidates in a cell of the grid, on average at most.
 QUERIES_PER_CELL = 8_192
 CANDIDATES_PER_CELL = 65_536
+# Cells are not made smaller than this only to occupy more tasks: each reports up to k bins a query.
+LEAST_CANDIDATES = 2_048
 # A query needs no further pass once at most so many times k vectors reach its bin.
 ENOUGH = 2
 # Scores held in memory at a time.
@@ -91,7 +93,8 @@ class _Grid:
         self._candidates = candidates
         tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._blocks = max(1, -(-query_count // QUERIES_PER_CELL))
-        self._parts = max(-(-candidate_count // CANDIDATES_PER_CELL), -(-2 * tasks // self._blocks))
+        worthwhile = min(-(-2 * tasks // self._blocks), candidate_count // LEAST_CANDIDATES)
+        self._parts = max(1, -(-candidate_count // CANDIDATES_PER_CELL), worthwhile)
 
     def _dealt(self, rows: DataFrame, block: F.Column, part: F.Column) -> DataFrame:
         cells = rows.select("*", block.alias("block")).select("*", part.alias("part"))
