@@ -150,18 +150,26 @@ def prepare_incidents(
     )
 
 
+def with_rejection(
+    collisions: DataFrame,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+    hours: tuple[int, int] = DEFAULT_HOURS,
+) -> DataFrame:
+    """Every row with its parsed time and ``reason``, the first rule it fails, or null if it is prepared."""
+    reason = F.lit(None).cast("string")
+    for name, rule in reversed(acceptance_rules(window, hours)):
+        reason = F.when(F.coalesce(~rule, F.lit(True)), F.lit(name)).otherwise(reason)
+    return with_parsed_time(collisions).withColumn("reason", reason)
+
+
 def quarantine(
     collisions: DataFrame,
     window: AnalysisWindow = DEFAULT_WINDOW,
     hours: tuple[int, int] = DEFAULT_HOURS,
 ) -> DataFrame:
     """Every row preparation rejects, with the first rule it fails as ``reason``."""
-    parsed = with_parsed_time(collisions)
-    reason = None
-    for name, rule in reversed(acceptance_rules(window, hours)):
-        failed = F.coalesce(~rule, F.lit(True))
-        reason = F.when(failed, F.lit(name)) if reason is None else F.when(failed, F.lit(name)).otherwise(reason)
-    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    tagged = with_rejection(collisions, window, hours)
+    return tagged.where(F.col("reason").isNotNull()).select(
         "case_id", "collision_date", "collision_time", "latitude", "longitude", "reported_at", "reason"
     )
 

@@ -34,6 +34,7 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
+CELL_HOUR = ["weather_latitude", "weather_longitude", "weather_timestamp"]
 OBSERVATION_COLUMNS = ["weather_latitude", "weather_longitude", "weather_timestamp", "weather_code"]
 
 
@@ -188,15 +189,10 @@ def unknown_weather_codes(daytime: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def analysis_observations(
-    observations: DataFrame,
-    lookup: DataFrame,
-    cells: DataFrame,
-    window: AnalysisWindow,
-    hours: tuple[int, int] = DEFAULT_HOURS,
+def in_analysis(
+    observations: DataFrame, cells: DataFrame, window: AnalysisWindow, hours: tuple[int, int] = DEFAULT_HOURS
 ) -> DataFrame:
-    """Observations that count as exposure: cell with a prepared incident, date in
-    the window, daytime hour, and a code the taxonomy lists.
+    """Observations of a cell with a prepared incident, at a daytime hour in the window.
 
     ``cells`` holds (latitude_rounded, longitude_rounded).  It is joined with a
     left semi join, so an observation is never repeated; its size is one row per
@@ -204,14 +200,24 @@ def analysis_observations(
     """
     day = F.to_date(F.col("weather_timestamp"))
     kept = observations.where(in_window(day, window) & in_hours(F.col("weather_timestamp"), hours))
-    in_cells = kept.join(
+    return kept.join(
         cells.select(
             F.col("latitude_rounded").alias("_cell_lat"), F.col("longitude_rounded").alias("_cell_lon")
         ),
         (F.col("weather_latitude") == F.col("_cell_lat")) & (F.col("weather_longitude") == F.col("_cell_lon")),
         "left_semi",
     )
-    return categorize(in_cells, lookup, other=None)
+
+
+def analysis_observations(
+    observations: DataFrame,
+    lookup: DataFrame,
+    cells: DataFrame,
+    window: AnalysisWindow,
+    hours: tuple[int, int] = DEFAULT_HOURS,
+) -> DataFrame:
+    """Observations that count as exposure: those of :func:`in_analysis` with a code the taxonomy lists."""
+    return categorize(in_analysis(observations, cells, window, hours), lookup, other=None)
 
 
 def union_by_name(batches: list[DataFrame], schema: T.StructType) -> DataFrame:

@@ -70,12 +70,7 @@ def stage_incidents(spark: SparkSession, collisions: DataFrame, location: str) -
     rule (or none), the tagged rows are checkpointed to the shared folder, and
     the two tables are written from that checkpoint.
     """
-    parsed = inc.with_parsed_time(collisions)
-    rules = inc.acceptance_rules(DEFAULT_WINDOW, DEFAULT_HOURS)
-    reason = F.lit(None).cast("string")
-    for name, rule in reversed(rules):
-        reason = F.when(F.coalesce(~rule, F.lit(True)), F.lit(name)).otherwise(reason)
-    tagged = parsed.withColumn("reason", reason).checkpoint()
+    tagged = inc.with_rejection(collisions).checkpoint()
     accepted = inc.prepare_incidents(tagged.where(F.col("reason").isNull()).drop("reason", "collision_day", "collision_ts"))
     (
         accepted.withColumn("year", F.year("collision_date"))
