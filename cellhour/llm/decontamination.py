@@ -5,7 +5,7 @@ so the search asks how much of the *item* the document holds.  Items are put int
 classes by their number of shingles.  Each item is known by its smallest shingle
 hashes, as many as its class needs for a document that holds enough of the item to
 have at least one of them.  Documents that meet a sketch are then compared with
-the item shingle by shingle.
+the item shingle by shingle.  An item too short for a shingle is one itself.
 """
 
 from __future__ import annotations
@@ -35,12 +35,25 @@ def _keyed(df: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _shingles(make) -> Column:
-    """One value per run of words; ``make`` turns the run's words into it."""
+def _runs(make, length: int) -> Column:
+    """One value per run of ``length`` words, null if there are fewer; ``make`` turns the run's words into it."""
     words = F.col("words")
-    starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    values = F.transform(starts, lambda i: make(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
-    return F.when(F.size(words) >= SHINGLE_WORDS, values)
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    values = F.transform(starts, lambda i: make(*[F.get(words, i + k) for k in range(length)]))
+    return F.when(F.size(words) >= length, values)
+
+
+def _shingles(make) -> Column:
+    """The shingles of an item; one of fewer words is a single run."""
+    value = _runs(make, SHINGLE_WORDS)
+    for length in range(1, SHINGLE_WORDS):
+        value = F.when(F.size("words") == length, _runs(make, length)).otherwise(value)
+    return value
+
+
+def _comparable(make, short_lengths: list[int]) -> Column:
+    """A document's runs of all lengths that the shingles of items have."""
+    return F.flatten(F.array_compact(F.array(*[_runs(make, length) for length in (SHINGLE_WORDS, *short_lengths)])))
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -69,25 +82,29 @@ def contained_items(documents: DataFrame, items: DataFrame, containment: float =
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are not read.  ``containment`` is the share of the item's distinct
-    runs of five words that the document holds, at least the threshold.  Case, signs
-    and line ends make no difference.  Null or empty texts hold nothing, and items of
-    fewer than five words are never found.  Ids may be null or repeat: rows are judged
+    runs of five words that the document holds, at least the threshold.  An item of fewer
+    words is held if they stand in a row somewhere.  Case, signs and line ends make no
+    difference.  Null or empty texts hold nothing, and items without words are never found.  Ids may be null or repeat: rows are judged
     one by one, and each pair of ids is returned once with its largest share.
     """
     texts = _keyed(documents, "doc_id")
     tests = staged(_keyed(items, "item_id").dropDuplicates(["key"]), "items")
-    shingle_rows = tests.agg(F.sum(F.greatest(F.lit(0), F.size("words") - SHINGLE_WORDS + 1))).first()[0] or 0
+    shingle_rows = tests.agg(F.sum(F.greatest(F.lit(1), F.size("words") - SHINGLE_WORDS + 1))).first()[0] or 0
+    lengths = tests.select(F.size("words").alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct()
+    short = sorted(r["n"] for r in lengths.collect())
 
-    met = texts.select("key", F.explode(_shingles(F.xxhash64)).alias("hash"))
+    met = texts.select("key", F.explode(_comparable(F.xxhash64, short)).alias("hash"))
     sketches = _small(item_sketches(tests, containment).select("hash").distinct(), shingle_rows)
     candidates = staged(met.join(sketches, "hash", "left_semi").select("key").distinct(), "candidates")
 
-    joined = _shingles(lambda *words: F.concat_ws(" ", *words))
+    def joined(*words: Column) -> Column:
+        return F.concat_ws(" ", *words)
+
     wanted = tests.select(
-        F.col("id").alias("item_id"), F.col("key").alias("item"), F.array_distinct(joined).alias("shingles")
+        F.col("id").alias("item_id"), F.col("key").alias("item"), F.array_distinct(_shingles(joined)).alias("shingles")
     ).select("item_id", "item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     held = texts.join(candidates, "key", "left_semi").select(
-        F.col("id").alias("doc_id"), "key", F.explode(F.array_distinct(joined)).alias("shingle")
+        F.col("id").alias("doc_id"), "key", F.explode(F.array_distinct(_comparable(joined, short))).alias("shingle")
     )
     shares = (
         held.join(_small(wanted, shingle_rows), "shingle")

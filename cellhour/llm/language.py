@@ -9,11 +9,11 @@ smallest results are nearly the same size the answer is marked as not accepted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ PIECES = 4
 # Least share of the text's compressed size by which the best language must lead.
 LEAST_MARGIN = 0.02
 COMPRESSION_LEVEL = 6
-# All that is no letter.
-_OTHER_SIGNS = re.compile(r"[\W\d_]+")
+# All that is neither a letter nor a mark on one, such as a vowel sign.
+_OTHER_SIGNS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 PREDICTION = "doc_id bigint, lang_pred string, score double, accepted boolean"
 
@@ -105,7 +106,7 @@ class DictionaryClassifier:
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """The language, a score from 0 to 1 and whether the lead is wide enough."""
         plain = _plain(text or "")
-        if not plain or not self.languages:
+        if not self.languages or not _LETTER.search(text or ""):
             return UNDETERMINED, 0.0, False
         sizes = np.full(len(self.languages), np.inf)
         for i in self._full:

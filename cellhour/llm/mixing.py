@@ -3,8 +3,8 @@
 The mix is a sequence of slots of equal length.  Slot *i* looks up the *i*-th
 golden-ratio point in the cumulative weights of the sources, so every stretch of
 the mix, long or short, holds the sources close to their weights.  The documents of
-each source are shuffled, laid end to end and cut into blocks; the *r*-th slot of a
-source takes its *r*-th block.
+each source are shuffled, laid end to end and cut into equal blocks; the *r*-th slot of
+a source takes its *r*-th block, until the source's target is met.
 """
 
 from __future__ import annotations
@@ -99,8 +99,8 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
 
     ``Mix.documents`` holds ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, and the keys
     ``number`` (of the source) and ``start``.  ``Mix.pieces`` holds for every ``slot``
-    the words it takes: ``number``, ``start`` and ``size`` of the document, ``first_word``
-    and ``words``.  Documents without words have no pieces.  The same rows and seed give the
+    the words it takes: ``number``, ``start`` and ``size`` of the document, ``pass`` (how often
+    the source was gone through before), ``first_word`` and ``words``.  Documents without words have no pieces.  The same rows and seed give the
     same mix, in whatever order the rows are stored.  Sources are few enough for
     their sizes to be listed on the driver: each has a weight of its own.
     """
@@ -108,7 +108,6 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     sized = staged(documents.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size")), "sizes")
     totals = {r["source"]: (r["size"], r["n"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     targets = source_targets({s: size for s, (size, _) in totals.items()}, **rules)
-    mixed_words = sum(t.words for t in targets)
     numbers = spark.createDataFrame(
         [(i, t.source, t.size, t.words) for i, t in enumerate(targets)], "number int, source string, source_size bigint, target double"
     )
@@ -120,50 +119,51 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
         "laid-out",
     )
 
-    slots = staged(schedule(spark, targets, max(1, math.ceil(mixed_words / block_words))), "slots")
-    counts = {r["number"]: r["n"] for r in slots.groupBy("number").agg(F.count("*").alias("n")).collect()}
-    lengths = spark.createDataFrame(
-        [(i, int(t.words), max(1, math.ceil(t.words / counts[i]))) for i, t in enumerate(targets) if t.words >= 1],
-        "number int, end bigint, length bigint",
-    )
+    slots = schedule(spark, targets, block_words)
+    ends = spark.createDataFrame([(i, int(t.words)) for i, t in enumerate(targets) if t.words >= 1], "number int, end bigint")
     passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("end") / F.col("source_size")).cast("int") - 1))
     taken = (
         laid.where("size > 0")
-        .join(F.broadcast(lengths), "number")
+        .join(F.broadcast(ends), "number")
         .withColumn("pass", passes)
         .withColumn("from", F.col("start") + F.col("pass") * F.col("source_size"))
         .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("end")))
         .where("from < to")
-        .withColumn("rank", F.explode(F.sequence(F.expr("from div length"), F.expr("(to - 1) div length"))))
-        .withColumn("first", F.greatest("from", F.col("rank") * F.col("length")))
+        .withColumn("rank", F.explode(F.sequence(F.expr(f"from div {block_words}"), F.expr(f"(to - 1) div {block_words}"))))
+        .withColumn("first", F.greatest("from", F.col("rank") * block_words))
         .select(
-            "number", "rank", "start", "size", (F.col("first") - F.col("from")).alias("first_word"),
-            (F.least("to", (F.col("rank") + 1) * F.col("length")) - F.col("first")).alias("words"),
+            "number", "rank", "start", "size", "pass", (F.col("first") - F.col("from")).alias("first_word"),
+            (F.least("to", (F.col("rank") + 1) * block_words) - F.col("first")).alias("words"),
         )
     )
-    return Mix(laid, slots.join(taken, ["number", "rank"]).select("slot", "number", "start", "size", "first_word", "words"))
+    return Mix(laid, slots.join(taken, ["number", "rank"]).select("slot", "number", "start", "size", "pass", "first_word", "words"))
 
 
-def schedule(spark: SparkSession, targets: list[Target], slots: int) -> DataFrame:
+def schedule(spark: SparkSession, targets: list[Target], block_words: int = BLOCK_WORDS) -> DataFrame:
     """``slot``, the ``number`` of its source and its ``rank`` among the source's slots.
 
-    A source so small that no point falls to it gets one slot at the end.
+    A source gets as many slots as its target has blocks.  The points give each source that
+    number but for a few: slots past a target are left out, and missing ones come at the end.
     """
     bounds, total = [], 0.0
     for t in targets:
         total += t.words
         bounds.append(total)
-    if not total:
+    if total < 1:
         return spark.createDataFrame([], "slot bigint, number int, rank bigint")
+    slots = math.ceil(total / block_words)
+    blocks = [math.ceil(int(t.words) / block_words) for t in targets]
     point = F.pmod((F.col("slot") + 1) * F.lit(_GOLDEN), F.lit(1.0)) * F.lit(total)
     passed = F.filter(F.array(*[F.lit(b) for b in bounds[:-1]] or [F.lit(total)]), lambda b: b <= point)
     drawn = spark.range(slots).toDF("slot").select("slot", F.size(passed).alias("number"))
-    everyone = spark.createDataFrame([(slots + i, i) for i, t in enumerate(targets) if t.words > 0], "slot bigint, number int")
-    late = everyone.join(drawn.select("number").distinct(), "number", "left_anti").select("slot", "number")
     stretch = F.expr(f"slot div {math.isqrt(slots) + 1}")
-    return running_starts(drawn.unionAll(late), "number", F.lit(1), stretch, ["slot"]).select(
-        "slot", "number", F.col("start").alias("rank")
-    )
+    ranked = running_starts(drawn, "number", F.lit(1), stretch, ["slot"]).select("slot", "number", F.col("start").alias("rank"))
+    wanted = staged(ranked.where(F.col("rank") < F.get(F.array(*map(F.lit, blocks)), F.col("number"))), "slots")
+    counts = {r["number"]: r["n"] for r in wanted.groupBy("number").agg(F.count("*").alias("n")).collect()}
+    # Their number grows with the sources and only with the logarithm of the slots.
+    missing = sorted((rank, i) for i, n in enumerate(blocks) for rank in range(counts.get(i, 0), n))
+    late = [(slots + place, i, rank) for place, (rank, i) in enumerate(missing)]
+    return wanted.unionAll(spark.createDataFrame(late, "slot bigint, number int, rank bigint"))
 
 
 def taken_words(mix: Mix) -> DataFrame:
@@ -176,19 +176,28 @@ def taken_words(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, **rules) -> DataFrame:
-    """The documents of a mix, each as often as the mix takes it, all columns unchanged.
+    """The documents of a mix in its order, each as often as the mix takes it, all columns unchanged.
 
-    Documents stay whole: one that is taken in part counts to the nearest number of
-    copies, which moves a source by half a document at most.
+    Documents stay whole: one that is taken in part comes if that is at least half of it,
+    which moves a source by half a document at most.  A document stands where the slots
+    reach it, so its second copy is as far from the first as the source is long.
     """
-    taken = taken_words(mix_sources(documents, **rules)).where("taken > 0")
+    mix = mix_sources(documents, **rules)
+    keys = ["number", "start", "size"]
+    passes = mix.pieces.groupBy(*keys, "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     # Rows alike in id, source and size share what was taken from them.
-    copies = taken.groupBy(F.col("doc_id").alias("d"), F.col("source").alias("s"), F.col("size").alias("n")).agg(
-        F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")
+    copies = (
+        mix.documents.join(passes, keys)
+        .groupBy("doc_id", "source", "size", "pass")
+        .agg(F.avg("words").alias("words"), F.min("slot").alias("slot"))
+        .where(2 * F.col("words") >= F.col("size"))
+        .select("slot", F.struct("doc_id", "source", "size").alias("taken"))
+    )
+    rows = documents.select(
+        F.struct("*").alias("row"), F.struct("doc_id", "source", word_count(F.col("text")).alias("size")).alias("document")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s")) & (word_count(F.col("text")) == F.col("n"))
-    repeated = documents.join(copies.where("copies > 0"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*documents.columns)
+    placed = rows.join(copies, F.col("document").eqNullSafe(F.col("taken")))
+    return placed.orderBy("slot", "document").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

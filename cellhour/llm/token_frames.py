@@ -27,7 +27,7 @@ import pyarrow.fs as pafs
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -56,6 +56,9 @@ DOCUMENT_TOKENS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigin
 # Western European letters, then signs: two pieces at most, which the model takes as they are.
 _LETTERS_AND_SIGNS = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
+# Marks that join the letter before, and names of special tokens: here the tokenizer tells A from a.
+_CASE_COUNTS = r"\p{M}|<\|"
+
 
 class WordTokenizer:
     """Token ids of texts, with repeated words looked up instead of tokenised again.
@@ -79,7 +82,9 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; a null text has none."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        texts = pc.fill_null(texts, "")
+        texts = pc.if_else(pc.match_substring_regex(texts, _CASE_COUNTS), texts, pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(distinct)
@@ -101,7 +106,7 @@ class WordTokenizer:
         for word in new:
             if pieces := _LETTERS_AND_SIGNS.fullmatch(word):
                 letters, signs = pieces.groups()
-                tokens = self._model.tokenize(letters if letters.isascii() else letters.lower().translate(self._bytes))
+                tokens = self._model.tokenize(letters.lower() if letters.isascii() else letters.lower().translate(self._bytes))
                 if signs:
                     tokens += self._model.tokenize(signs)
                 self._known[word] = _packed([t.id for t in tokens])
@@ -193,11 +198,13 @@ def open_file(path: str, mode: str = "rb"):
     return store.open_output_stream(inner, compression=None)
 
 
-def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> DataFrame:
+def write_shards(
+    documents: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, order: list[Column] | None = None
+) -> DataFrame:
     """Write the token shards of all documents and return their manifest.
 
-    Rows are ordered by ``doc_id`` over all shards (nulls first; equal ids by
-    text).  A null text is empty; every document ends with ``end_id``.  A retried
+    Rows are ordered by ``order`` over all shards, or else by ``doc_id`` (nulls first; equal
+    ids by text).  A null text is empty; every document ends with ``end_id``.  A retried
     task writes a file of a new name, and the manifest lists only the files of
     the attempts that counted.  An empty table gives an empty manifest.
     """
@@ -226,8 +233,11 @@ def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, end_id:
                 ["shard", "path", "documents", "tokens"],
             )
 
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    columns = [F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    if order is None:
+        ordered = documents.select(*columns).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    else:
+        ordered = documents.select(*columns, F.struct(*order).alias("place")).orderBy("place").select("doc_id", "text")
     return staged(ordered.mapInArrow(write, MANIFEST), "token-manifest")
 
 
@@ -258,9 +268,11 @@ def read_shards(manifest: DataFrame) -> DataFrame:
     return placed.repartition(shards).mapInArrow(read, DOCUMENT_TOKENS)
 
 
-def tokenized_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def tokenized_documents(
+    spark: SparkSession, documents: DataFrame, tokenizer_path: str, order: list[Column] | None = None
+) -> DataFrame:
     """Write token shards of ``documents`` to the work folder and describe them from the files."""
-    return read_shards(write_shards(documents, tokenizer_path, fresh_folder(spark, "token-shards")))
+    return read_shards(write_shards(documents, tokenizer_path, fresh_folder(spark, "token-shards"), order=order))
 
 
 def default_tokenizer() -> str:

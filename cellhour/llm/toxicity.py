@@ -19,10 +19,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellhour.llm.staging import hash_share, read_table
+from cellhour.llm.staging import hash_share, read_table, staged
 
 # Labelled documents the word evidence is learned from, on average.
 TRAINING_DOCUMENTS = 20_000
@@ -30,6 +30,10 @@ TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 # Standard errors by which a word's share of toxic documents is lowered.
 CAUTION = 4.0
+# Texts to learn from are near copies if they share so much of their runs of so many words.
+COPY_SIMILARITY, COPY_SHINGLE_WORDS = 0.8, 5
+# Times that near copies are looked for.
+COPY_ROUNDS = 2
 # Beginnings of a word that carry evidence, so that inflected forms share it.
 STEM_LETTERS = range(4, 13)
 # Words whose evidence a worker process keeps at hand; past this many it starts afresh.
@@ -257,10 +261,24 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def _smallest_shingle() -> Column:
-    """Smallest hash of three ``words`` in a row: the same for copies and most near copies."""
-    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    return F.array_min(hashes)
+def one_of_each_copy(texts: DataFrame, similarity: float = COPY_SIMILARITY) -> DataFrame:
+    """``text`` and ``toxic`` of a bounded sample, near copies of an earlier text left out.
+
+    Copies mostly share their smallest shingle hash, and so may other texts with a common
+    passage; a text is left out only if its shingles are those of the first text that it
+    meets there.  With another order of hashes, copies meet that were apart before.
+    """
+    words = F.split(F.lower("text"), r"\s+")
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, COPY_SHINGLE_WORDS)]))
+    rest = texts.withColumn("words", words).select("doc_id", "text", "toxic", F.array_distinct(hashes).alias("hashes"))
+    for turn in range(COPY_ROUNDS):
+        marked = rest.withColumn("least", F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, F.lit(turn)))))
+        first = marked.groupBy("least").agg(F.min_by(F.struct("doc_id", "hashes"), "doc_id").alias("first"))
+        shared = F.size(F.array_intersect("hashes", "first.hashes"))
+        union = F.size("hashes") + F.size("first.hashes") - shared
+        is_first = F.col("doc_id") == F.col("first.doc_id")
+        rest = staged(marked.join(first, "least").where(is_first | (shared < similarity * union)).select(rest.columns), "texts-without-copies")
+    return rest.select("text", "toxic")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
@@ -276,9 +294,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training_documents: in
     # About training_documents rows of two numbers each.
     sample = F.broadcast(known.where(hash_share(F.col("doc_id"), share)))
     counts = letter_counts(documents)
-    known_texts = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("words", F.split(F.lower("text"), r"\s+"))
-    first = F.min_by(F.struct("text", "toxic"), "doc_id").alias("first")
-    evidence = word_evidence(known_texts.groupBy(_smallest_shingle()).agg(first).select("first.*"), Restorer(counts))
+    known_texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(sample, "doc_id")
+    evidence = word_evidence(one_of_each_copy(known_texts), Restorer(counts))
     return ToxicityModel(counts, evidence)
 
 

@@ -61,6 +61,9 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert np.mean([r["lang_pred"] == true[r["doc_id"]] for r in rows]) > 0.9
     nothing = language.identify_languages(table(spark), {"en": b"some words"}).where("doc_id IN (2, 3, 4)").collect()
     assert {(r["lang_pred"], r["score"]) for r in nothing} == {("und", 0.0)}
+    classifier = language.DictionaryClassifier({"en": b"some words"})
+    assert {classifier.classify(text)[0] for text in ("½", "²³", "Ⅳ", "①②", "\u0301", "12 _")} == {"und"}
+    assert classifier.classify("½ a")[0] == "en" and language._plain("हिन्दी, में 1") == "हिन्दी में".encode()
 
 
 def test_a_language_with_one_short_text_leaves_the_others_alone(spark, small_dir):
@@ -103,6 +106,37 @@ def test_mix_keeps_to_its_targets(spark, small_dir):
     assert mixing.source_mix(spark, small_dir).exceptAll(spark.createDataFrame(rows)).count() == 0
 
 
+def test_a_mix_keeps_columns_and_spreads_sources(spark):
+    """Made-up texts under column names that the job uses itself."""
+    rows = [(i, f"t{i} " * (5 + i % 40), None if i % 7 == 0 else f"s{i % 3}", i, "n", -i, "x", i) for i in range(600)]
+    schema = "doc_id bigint, text string, source string, copy int, n string, slot int, size string, `a.b` int"
+    documents = spark.createDataFrame(rows + rows[:3] + [(None, "a b c", "s1", 1, None, 1, None, 1), (9, None, "s1", 2, "", 2, "", 2)], schema)
+    mixed = mixing.mixed_documents(documents, block_words=50)
+    assert mixed.schema == documents.schema
+    found = [tuple(r) for r in mixed.collect()]
+    assert set(found) <= {tuple(r) for r in documents.collect()}
+    sizes, taken = {}, {}
+    for counts, kept in ((sizes, documents.collect()), (taken, found)):
+        for r in kept:
+            counts[r[2]] = counts.get(r[2], 0) + len((r[1] or "").split())
+    for target in mixing.source_targets(sizes):
+        assert taken[target.source] == pytest.approx(target.words, abs=60)
+    # Every tenth of the mix holds the sources close to their shares.
+    for part in range(10):
+        tenth = found[len(found) * part // 10 : len(found) * (part + 1) // 10]
+        words = sum(len(r[1].split()) for r in tenth)
+        assert sum(len(r[1].split()) for r in tenth if r[2] == "s0") / words == pytest.approx(taken["s0"] / sum(taken.values()), abs=0.15)
+
+
+def test_only_near_copies_are_left_out_of_training(spark):
+    """Made-up texts that share a passage, one of them with copies."""
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [passage + " " + " ".join(f"w{n}_{i}" for i in range(60)) for n in range(6)]
+    rows = [(i, t, i % 2) for i, t in enumerate(texts)] + [(10 + i, texts[0] + f" end{i}", 1) for i in range(20)] + [(50, "", 0), (51, "a b", 1)]
+    kept = toxicity.one_of_each_copy(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")).collect()
+    assert sorted((r["text"], r["toxic"]) for r in kept) == sorted([(t, i % 2) for i, t in enumerate(texts)] + [("", 0), ("a b", 1)])
+
+
 def test_empty_tables_give_no_rows(spark):
     none = table(spark, [])
     assert simhash.without_near_copies(none).count() == 0
@@ -115,6 +149,7 @@ def test_looked_up_words_give_the_ids_of_whole_texts():
     texts = [
         None, "", "  ", " a  b ", "Foo.,x ... Foo.", "É İ ß Σας 1.5 a\u00a0b don't DON'T", "\ufb1d x", "a\x1cb",
         "<|endoftext|> z", "word word$$$ wörd,", "x" * 50_000, "don' 's $'s", "日本語 text",
+        "<|EndOfText|>", "A <|StartOfText|> B", "H\u0331 and Word", "E\u0301a WORD",
     ]
     plain = tokenizer._tokenizer
     expected = [np.array(plain.encode(t or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
