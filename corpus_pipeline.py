@@ -7,6 +7,7 @@ effect: what it rejects is gone for the stages after it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellhour.llm import decontamination, mixing, simhash, token_frames, toxicity
 from cellhour.llm.staging import read_table, staged
@@ -28,13 +29,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them, stored in its order."""
     return mixing.mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token shards of the mix, described from the written files."""
-    return token_frames.tokenized_documents(spark, docs, token_frames.default_tokenizer())
+    """Token shards in the order of the mix, described from the written files."""
+    stored_order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return token_frames.tokenized_documents(spark, docs, token_frames.default_tokenizer(), stored_order)
 
 
 STAGES = [
