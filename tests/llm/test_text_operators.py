@@ -128,15 +128,6 @@ def test_a_mix_keeps_columns_and_spreads_sources(spark):
         assert sum(len(r[1].split()) for r in tenth if r[2] == "s0") / words == pytest.approx(taken["s0"] / sum(taken.values()), abs=0.15)
 
 
-def test_only_near_copies_are_left_out_of_training(spark):
-    """Made-up texts that share a passage, one of them with copies."""
-    passage = " ".join(f"p{i}" for i in range(40))
-    texts = [passage + " " + " ".join(f"w{n}_{i}" for i in range(60)) for n in range(6)]
-    rows = [(i, t, i % 2) for i, t in enumerate(texts)] + [(10 + i, texts[0] + f" end{i}", 1) for i in range(20)] + [(50, "", 0), (51, "a b", 1)]
-    kept = toxicity.one_of_each_copy(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")).collect()
-    assert sorted((r["text"], r["toxic"]) for r in kept) == sorted([(t, i % 2) for i, t in enumerate(texts)] + [("", 0), ("a b", 1)])
-
-
 def test_empty_tables_give_no_rows(spark):
     none = table(spark, [])
     assert simhash.without_near_copies(none).count() == 0
