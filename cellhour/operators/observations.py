@@ -39,8 +39,10 @@ OBSERVATION_COLUMNS = ["weather_latitude", "weather_longitude", "weather_timesta
 
 
 def _is_object(body) -> F.Column:
-    """Whether a body opens and closes as a JSON object, white space around it aside."""
-    return body.rlike(r"^[ \t\r\n]*+\{") & body.rlike(r"\}[ \t\r\n]*+\z")
+    """Whether a body is one JSON object and nothing else, white space around it aside."""
+    opens_and_closes = body.rlike(r"^[ \t\r\n]*+\{") & body.rlike(r"\}[ \t\r\n]*+\z")
+    # JSON functions stop after the first value; as the only element of an array, nothing may follow it.
+    return opens_and_closes & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def with_payload(responses: DataFrame) -> DataFrame:

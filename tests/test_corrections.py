@@ -87,3 +87,11 @@ def test_monthly_merge_keeps_the_first_and_last_hours_in_any_zone(spark):
     finally:
         os.environ["TZ"] = zone
         time.tzset()
+
+
+def test_bodies_with_anything_after_their_object_are_no_answers(spark):
+    """Made-up bodies around one good answer."""
+    good = '{"hourly":{"time":["2019-01-01T07:00"],"weathercode":[2]}}'
+    bodies = {good: True, f" {good}\n": True, f"{good} junk }}": False, good + good: False, f"{good},{good}": False, f"[{good}]": False}
+    rows = spark.createDataFrame([(200, body) for body in bodies], "http_status int, body string")
+    assert {r["body"]: r["usable"] for r in obs.with_payload(rows).collect()} == bodies
