@@ -38,24 +38,33 @@ CELL_HOUR = ["weather_latitude", "weather_longitude", "weather_timestamp"]
 OBSERVATION_COLUMNS = ["weather_latitude", "weather_longitude", "weather_timestamp", "weather_code"]
 
 
-def _is_object(body) -> F.Column:
-    """Whether a body is one JSON object and nothing else, white space around it aside."""
-    opens_and_closes = body.rlike(r"^[ \t\r\n]*+\{") & body.rlike(r"\}[ \t\r\n]*+\z")
-    # JSON functions stop after the first value; as the only element of an array, nothing may follow it.
-    return opens_and_closes & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+def _braced(body) -> F.Column:
+    """Whether a body starts and ends with braces, white space around them aside."""
+    return body.rlike(r"^[ \t\r\n]*+\{") & body.rlike(r"\}[ \t\r\n]*+\z")
+
+
+def _only_element(body) -> F.Column:
+    """A body as the array that holds it: JSON functions stop after the first value, but
+    within an array nothing may follow it."""
+    return F.concat(F.lit("["), body, F.lit("]"))
 
 
 def with_payload(responses: DataFrame) -> DataFrame:
     """Adds ``payload`` (the parsed body, null when it is not a JSON object) and
     ``usable``: status 200 with both hourly arrays present."""
     body = F.col("body")
-    payload = F.when(_is_object(body), F.from_json(body, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    parsed = F.when(_braced(body), F.from_json(_only_element(body), T.ArrayType(PAYLOAD_SCHEMA)))
+    # Later filters are not moved below a generator, so they do not parse the body again.
+    rows = responses.select("*", F.explode(F.array(parsed)).alias("_values"))
+    payload = F.when(F.size("_values") == 1, F.col("_values")[0])
     usable = (
         (F.col("http_status") == 200)
         & F.col("payload.hourly.time").isNotNull()
         & F.col("payload.hourly.weathercode").isNotNull()
     )
-    return responses.withColumn("payload", payload).withColumn("usable", F.coalesce(usable, F.lit(False)))
+    return (
+        rows.withColumn("payload", payload).withColumn("usable", F.coalesce(usable, F.lit(False))).drop("_values")
+    )
 
 
 def latest_usable_payloads(responses: DataFrame) -> DataFrame:
@@ -69,7 +78,8 @@ def latest_usable_payloads(responses: DataFrame) -> DataFrame:
     explicit partition count is kept as it is, and the aggregate reuses it.
     """
     partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    usable = with_payload(responses).where("usable").repartition(partitions, *REQUEST_KEY)
+    answered = responses.where(F.col("http_status") == 200)
+    usable = with_payload(answered).where("usable").repartition(partitions, *REQUEST_KEY)
     return usable.groupBy(*REQUEST_KEY).agg(
         F.max_by(
             F.struct(F.col("payload.hourly.time").alias("time"), F.col("payload.hourly.weathercode").alias("code")),
@@ -82,7 +92,7 @@ def latest_usable_payloads(responses: DataFrame) -> DataFrame:
 def _whole_number(text) -> F.Column:
     """The integer a JSON number stands for (``2`` and ``2.0`` alike), else null."""
     value = text.try_cast("double")
-    return F.when(value == F.floor(value), value.try_cast("int"))
+    return F.coalesce(text.try_cast("int"), F.when(value == F.floor(value), value.try_cast("int")))
 
 
 def explode_hourly(payloads: DataFrame, keep_order: bool = False) -> DataFrame:
@@ -146,7 +156,8 @@ def payload_coordinate_drift(responses: DataFrame) -> DataFrame:
     lat, lon = F.try_variant_get(content, "$.latitude", "string"), F.try_variant_get(content, "$.longitude", "string")
     numeric = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
     unquoted = [F.schema_of_variant(F.try_variant_get(content, f"$.{n}", "variant")) != "STRING" for n in ("latitude", "longitude")]
-    drift = responses.where(_is_object(body)).select(
+    one_object = _braced(body) & (F.json_array_length(_only_element(body)) == 1)
+    drift = responses.where(one_object).select(
         "response_id",
         "latitude",
         "longitude",

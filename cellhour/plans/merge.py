@@ -1,40 +1,21 @@
 """Incremental maintenance of the current collision cases.
 
-Reports are applied in batches of one calendar month of ``reported_at``, oldest
-first.  Each batch is added to a stored table keyed by case (a later or equal
-``reported_at`` replaces the stored row), so a restarted run resumes after the last
-applied batch and re-running a batch changes nothing.
+Reports are stored in batches of one calendar month of ``reported_at``; per case the
+latest report holds.  A restarted run goes on with the months that are not stored yet.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellhour.plans.upsert import KeyedTable
+from cellhour.plans.upsert import merge_months
 from cellhour.settings import fresh_folder, use_utc
-from cellhour.sources.tables import COLLISIONS_SCHEMA, SourceTables
-
-MONTH = "yyyy-MM"
+from cellhour.sources.tables import SourceTables
 
 
 def merge_monthly_batches(spark: SparkSession, collisions: DataFrame, location: str) -> DataFrame:
-    """Apply ``collisions`` month by month into the table at ``location``."""
-    table = KeyedTable(spark, location, collisions.schema, keys=["case_id"], order=["reported_at"])
-    month = F.date_format("reported_at", MONTH)
-    # One row per calendar month with reports: a few hundred at most.
-    months = {r[0] for r in collisions.select(month.alias("m")).distinct().collect() if r[0] is not None}
-    for m in sorted(months - table.applied):
-        # A range on reported_at reaches the scan, so a file in arrival order
-        # is read only where the month's rows lie.
-        # The bounds name their zone: a plain datetime would be read in that of the Python process.
-        start = dt.datetime.strptime(m, "%Y-%m").replace(tzinfo=dt.timezone.utc)
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        ts = F.col("reported_at")
-        table.apply(collisions.where((ts >= F.lit(start)) & (ts < F.lit(end))), m)
-    return table.read().select(*COLLISIONS_SCHEMA.fieldNames())
+    """Add the months of ``collisions`` that the table at ``location`` lacks; return the current cases."""
+    return merge_months(spark, collisions, "reported_at", location, ["case_id"], ["reported_at"])
 
 
 def collisions_incremental_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

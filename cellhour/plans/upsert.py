@@ -1,119 +1,57 @@
 """Keyed tables kept up to date in batches.
 
-A table is a set of runs: Parquet folders, each written once.  Applying a batch
-writes it as a new run without a shuffle, so its cost follows the batch and not the
-table.  Reading takes the latest row per key over the runs.  Once enough runs of one
-level have gathered, they are merged into one run of the next level: the runs to
-read stay few, and a row is rewritten once per level.
-
-A log beside the data names the runs that count.  A run is logged once it is
-complete, so what a failed job leaves behind is never read, a logged batch is not
-applied again, and a restarted job goes on after the last logged batch.  Runs that a
-merge replaced stay on disk for readers that still use them.
+Every batch is one partition of a Parquet table, and reading takes the latest row per
+key over all batches.  Writing a batch again replaces its partition, so a restarted job
+may repeat its last batch without changing the result.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN = "_run"
-RUN_SCHEMA = "first bigint, last bigint, level int, batch_id string, folder string"
+from cellhour.operators.history import latest_per_key
 
+BATCH = "batch"
 
-class Run(NamedTuple):
-    """The batches ``first`` to ``last``; ``batch_id`` is null for merged runs."""
 
-    first: int
-    last: int
-    level: int
-    batch_id: str | None
-    folder: str
+def write_batches(rows: DataFrame, location: str) -> None:
+    """Store rows under the value of their column ``batch``; stored batches among them are replaced."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH).parquet(location)
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """All stored rows; ``schema`` includes the column ``batch``.  A table not yet written is empty."""
     try:
-        spark.read.parquet(location).schema
-        return True
+        return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
-def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    values = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
-    return latest.select(*keys, "_row.*")
-
-
-class KeyedTable:
-    """The table at ``location``: per key the row with the greatest ``order``; on
-    equal ``order`` the row of the later batch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: T.StructType,
-        keys: list[str],
-        order: list[str] | None = None,
-        merge_after: int = 8,
-    ):
-        self._spark = spark
-        self._location = location
-        self._schema = schema
-        self._keys = keys
-        self._order = order or []
-        self._merge_after = merge_after
-        log = f"{location}/log"
-        # One row per batch or merge.
-        logged = spark.read.schema(RUN_SCHEMA).parquet(log).collect() if _exists(spark, log) else []
-        self._runs = [Run(*row) for row in logged]
-
-    @property
-    def applied(self) -> set[str]:
-        """Ids of the batches that the table holds."""
-        return {run.batch_id for run in self._runs if run.batch_id is not None}
-
-    def current_runs(self) -> list[Run]:
-        """The runs that no merge has replaced, oldest first."""
-        return sorted(
-            run
-            for run in self._runs
-            if not any(m.level > run.level and m.first <= run.first and run.last <= m.last for m in self._runs)
-        )
-
-    def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Add a batch, unless it has been applied before."""
-        if batch_id in self.applied:
-            return
-        number = max((run.last for run in self._runs), default=-1) + 1
-        self._add(batch, number, number, 0, batch_id)
-        level = 0
-        while len(gathered := [run for run in self.current_runs() if run.level == level]) >= self._merge_after:
-            level += 1
-            self._add(self._latest(gathered), gathered[0].first, gathered[-1].last, level, None)
-
-    def read(self) -> DataFrame:
-        runs = self.current_runs()
-        return self._latest(runs) if runs else self._spark.createDataFrame([], self._schema)
-
-    def _latest(self, runs: list[Run]) -> DataFrame:
-        # The schema is declared, so no file footers are read for it.
-        reader = self._spark.read.schema(self._schema)
-        parts = [reader.parquet(f"{self._location}/{r.folder}").withColumn(RUN, F.lit(r.last)) for r in runs]
-        rows = latest_rows(reduce(DataFrame.unionAll, parts), self._keys, [*self._order, RUN])
-        return rows.select(*self._schema.fieldNames())
-
-    def _add(self, rows: DataFrame, first: int, last: int, level: int, batch_id: str | None) -> None:
-        run = Run(first, last, level, batch_id, f"runs/{first}-{last}-{uuid.uuid4().hex}")
-        rows.select(*self._schema.fieldNames()).write.parquet(f"{self._location}/{run.folder}")
-        self._spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self._location}/log")
-        self._runs.append(run)
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_latest(
+    spark: SparkSession, location: str, schema: T.StructType, keys: list[str], order: list[str] | None = None
+) -> DataFrame:
+    """Per key the stored row with the greatest ``order``; on equal ``order`` that of the later batch."""
+    return latest_per_key(read_batches(spark, location, schema), keys, [*(order or []), BATCH]).drop(BATCH)
+
+
+def merge_months(
+    spark: SparkSession, rows: DataFrame, arrival: str, location: str, keys: list[str], order: list[str]
+) -> DataFrame:
+    """Store ``rows`` by calendar month of their timestamp ``arrival`` (never null) and return the latest per key.
+
+    Months that the table at ``location`` lacks are written in one job.  The newest stored
+    month is written again, since rows may have come in after it was stored.  ``rows`` are
+    in order of arrival, so each task holds few months and nothing is shuffled.
+    """
+    schema = T.StructType([*rows.schema.fields, T.StructField(BATCH, T.StringType())])
+    # One value per calendar month: a few hundred at most.
+    stored = sorted(row[0] for row in read_batches(spark, location, schema).select(BATCH).distinct().collect())
+    batches = rows.withColumn(BATCH, F.date_format(arrival, "yyyy-MM"))
+    write_batches(batches.where(~F.col(BATCH).isin(stored[:-1])) if stored[:-1] else batches, location)
+    return read_latest(spark, location, schema, keys, order)

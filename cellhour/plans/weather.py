@@ -25,7 +25,7 @@ from cellhour.plans.collisions import (
     REQUEST_PLAN_SQL,
     WINDOW_SCAN_SQL,
 )
-from cellhour.plans.upsert import KeyedTable
+from cellhour.plans.upsert import merge_months
 
 
 def _tables(spark: SparkSession, data_dir: str) -> SourceTables:
@@ -123,14 +123,12 @@ def weather_observation_staging(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def weather_hourly_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly feed merged into one current record per cell-hour, upserted into
-    a stored table keyed by cell and hour."""
-    tables = _tables(spark, data_dir)
-    current = hist.weather_hourly_current(tables.weather_hourly)
+    """The hourly feed merged into one current record per cell-hour, in a table stored
+    by month of arrival."""
+    feed = _tables(spark, data_dir).weather_hourly
     location = fresh_folder(spark, "weather-hourly-current")
-    table = KeyedTable(spark, location, current.schema, hist.CELL_HOUR, ["ingested_at", "obs_id"])
-    table.apply(current, "feed")
-    return table.read().select(*hist.CELL_HOUR, "weather_code", "obs_id", "ingested_at")
+    current = merge_months(spark, feed, "ingested_at", location, hist.CELL_HOUR, ["ingested_at", "obs_id"])
+    return current.select(*hist.CELL_HOUR, "weather_code", "obs_id", "ingested_at")
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from cellhour.functions.columns import hours_between
 from cellhour.operators import incidents as inc
-from cellhour.operators.history import CELL_HOUR
+from cellhour.operators.history import CELL_HOUR, latest_per_key
 from cellhour.plans.collisions import PREPARED_ROWS_SQL, STRICT_PARSE_SQL
-from cellhour.plans.upsert import latest_rows
 from cellhour.settings import fresh_folder, table_path, use_utc
 from cellhour.sources.tables import COLLISIONS_SCHEMA, WEATHER_HOURLY_SCHEMA
 from cellhour.streaming.sinks import run_into_table
@@ -62,7 +61,7 @@ def report_delay_stream(collisions: DataFrame, late_hours: float = 720.0) -> Dat
 
 def latest_feed_records(batch: DataFrame) -> DataFrame:
     """A micro-batch of feed records reduced to its latest record per cell-hour."""
-    return latest_rows(batch.dropDuplicates(["obs_id"]), CELL_HOUR, ["ingested_at", "obs_id"])
+    return latest_per_key(batch.dropDuplicates(["obs_id"]), CELL_HOUR, ["ingested_at", "obs_id"])
 
 
 def maintain_occupied_cell_hours(spark: SparkSession, source: str, location: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Running a stream into a stored, keyed table.
 
-Each micro-batch is added to a keyed table (see :mod:`cellhour.plans.upsert`) under
-its number.  The stream's checkpoint records the source offsets and aggregation
-state, and a micro-batch replayed after a failure is not applied twice, so a
-restarted query neither loses nor double counts rows.
+Each micro-batch is stored under its number (see :mod:`cellhour.plans.upsert`).  The
+stream's checkpoint records the source offsets and aggregation state, and a micro-batch
+replayed after a failure replaces what it wrote before, so a restarted query neither
+loses nor double counts rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellhour.plans.upsert import KeyedTable
+from cellhour.plans.upsert import BATCH, read_latest, write_batches
 
 
 def run_into_table(
@@ -28,19 +30,21 @@ def run_into_table(
     ``location`` holds the table and the stream's state together.  Run again with
     the same ``location``, the stream goes on with the files that have come since.
     """
-    table = KeyedTable(spark, f"{location}/table", stream.schema, keys, order)
+    table = f"{location}/table"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(prepare_batch(batch) if prepare_batch is not None else batch, str(batch_id))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare_batch(batch) if prepare_batch is not None else batch
+        write_batches(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table)
 
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{location}/state")
-        .foreachBatch(merge)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return table.read()
+    schema = T.StructType([*stream.schema.fields, T.StructField(BATCH, T.LongType())])
+    return read_latest(spark, table, schema, keys, order)
