@@ -2,11 +2,12 @@
 
 Well-formed addresses and numbers are always found.  Looser forms (addresses with
 the signs spelled out, phone numbers without a country code, card numbers with a
-wrong digit) are candidates only.  Three labelers vote on every candidate: the form
-itself, a list of known beginnings and endings, and the words before it.  No votes
+wrong digit, and strings that may be passwords or access keys) are candidates only,
+unless they overlap something well formed.  Three labelers vote on every candidate: the
+form itself, a list of known beginnings and endings, and the words before it.  No votes
 are checked by hand; expectation-maximisation finds how far each labeler can be
 trusted from how often they agree, and a logistic regression learns the result
-from the candidate's features.
+from the candidate's make-up and the word before it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ import math
 from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellhour.llm.staging import read_table, staged
 
-KINDS = ("email", "ip", "card", "phone")
+# Kinds with a well-formed pattern, and those of which only candidates are found.
+WELL_FORMED = ("email", "ip", "card", "phone")
+KINDS = (*WELL_FORMED, "secret")
 # Probability from which a candidate counts as personal data.
 ACCEPTED = 0.5
 # Characters before a candidate in which the context labeler looks.
@@ -39,17 +42,22 @@ FORMS = {
 LOOSE_FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9+.-])(?<!\+[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    # At least 16 characters with a letter and a digit among them.
+    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[0-9_+/=-]*+[A-Za-z])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+",
 }
 # What a text must hold for its kind's form to match at all; cheap to look for.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}", "phone": r"\+[0-9]"}
-LOOSE_HINTS = {"email": r"[\[(]at[\])]", "phone": r"[0-9]{3}[ .-][0-9]{4}"}
+LOOSE_HINTS = {"email": r"[\[(]at[\])]", "phone": r"[0-9]{3}[ .-][0-9]{4}", "secret": r"[A-Za-z0-9_+/=-]{16}"}
 
-# Common top-level domains, first digits of card issuers, and toll-free or fictional area codes.
-KNOWN_ENDINGS = {"email": r"(?i)\W(?:com|org|net|edu|gov|io|de|fr|es|uk)$"}
+# Common top-level domains, long runs of hexadecimal digits or of letters and digits, first digits of card issuers, and toll-free or fictional area codes.
+KNOWN_ENDINGS = {"email": r"(?i)\W(?:com|org|net|edu|gov|io|de|fr|es|uk)[\])]?$", "secret": r"^(?:[0-9a-fA-F]{32,}|[A-Za-z0-9+/]{20,}=*)$"}
 KNOWN_STARTS = {"ip": r"^(?!0|10\.|127\.|192\.168\.|22[4-9]|2[3-5][0-9])", "card": r"^(?:4|5[1-5]|3[47]|6011|65)", "phone": r"^\+?[ (]*[1-9]"}
 # Words that speak for or against personal data when they stand just before it.
 SPEAKS_FOR = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|write|card|visa|pay|account|address|server|host|from)\b"
 SPEAKS_AGAINST = r"(?i)\b(?:version|isbn|issn|order|invoice|section|serial|id|number|no)\b"
+# Names to which a password or key is assigned, and those of public strings that look alike.
+SECRET_NAMES = r"(?i)(?:token|secret|passw(?:or)?d|passphrase|credentials?|(?:api|access|private|auth|secret)[ _-]?key)[\"']?\s*(?:[:=]|is)\s*[\"']?$"
+PUBLIC_NAMES = r"(?i)(?:commit|sha-?[0-9]*|md5|hash|checksum|digest|revision|uuid|file|path|url|id)[\"']?\s*(?:[:=]|is)?\s*[\"']?$|[./@\\]$"
 
 
 def _matches(text: Column, pattern: str, hint: str) -> Column:
@@ -96,6 +104,41 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
+# What the classifier sees of a candidate, each with its number of values.
+WORD_GROUPS = 32
+FEATURES = {
+    "kind": len(KINDS), "loose": 2, "form": 3, "listed": 3, "context": 3,
+    "length": 10, "digits": 5, "variety": 7, "sign": 4, "word": WORD_GROUPS,
+}
+VOTES = ("form", "listed", "context")
+
+
+def _feature_values(kind: str, strict: bool, votes: dict[str, Column], m: Column) -> Column:
+    """The features of a match as numbers that are unique over all features."""
+    hit, before = m["hit"], m["before"]
+
+    def size_class(n: Column, feature: str) -> Column:
+        return F.least(F.floor(F.log2(F.greatest(n, F.lit(1)))), F.lit(FEATURES[feature] - 1))
+
+    word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+$", 1))
+    values = {
+        "kind": F.lit(KINDS.index(kind)),
+        "loose": F.lit(0 if strict else 1),
+        **{name: vote + 1 for name, vote in votes.items()},
+        "length": size_class(F.length(hit), "length"),
+        "digits": F.floor(4 * F.length(_digits(hit)) / F.length(hit)),
+        "variety": size_class(F.size(F.array_distinct(F.split(hit, ""))), "variety"),
+        # What stands just before it: an assignment or quote, another sign, white space, or nothing.
+        "sign": F.when(before == "", 0).when(F.rlike(before, F.lit(r"[:=\"']\s*$")), 1).when(F.rlike(before, F.lit(r"\s$")), 2).otherwise(3),
+        "word": F.pmod(F.xxhash64(word), F.lit(WORD_GROUPS)),
+    }
+    numbers, first = [], 0
+    for name, count in FEATURES.items():
+        numbers.append((values[name] + first).cast("int"))
+        first += count
+    return F.array(*numbers)
+
+
 def _candidates(text: Column, kind: str) -> Column:
     """All matches of a kind, with their votes and whether they are certain."""
 
@@ -104,22 +147,32 @@ def _candidates(text: Column, kind: str) -> Column:
             sound = passes_check(kind, m["hit"]) if strict else F.lit(False)
             known = KNOWN_ENDINGS.get(kind) or KNOWN_STARTS[kind]
             listed = F.rlike(m["hit"], F.lit(known))
-            context = _vote(F.rlike(m["before"], F.lit(SPEAKS_FOR)), F.rlike(m["before"], F.lit(SPEAKS_AGAINST)))
+            words = (SECRET_NAMES, PUBLIC_NAMES) if kind == "secret" else (SPEAKS_FOR, SPEAKS_AGAINST)
+            votes = {
+                "form": _vote(sound, F.lit(strict)),
+                "listed": _vote(listed, ~listed),
+                "context": _vote(*[F.rlike(m["before"], F.lit(w)) for w in words]),
+            }
             return F.struct(
-                m["start"].alias("start"), m["end"].alias("end"), sound.alias("certain"),
-                F.lit(kind).alias("kind"), F.lit(0 if strict else 1).alias("loose"),
-                _vote(sound, F.lit(strict)).alias("form"), _vote(listed, ~listed).alias("listed"), context.alias("context"),
+                m["start"].alias("start"), m["end"].alias("end"), sound.alias("certain"), F.lit(kind).alias("kind"),
+                *[vote.alias(name) for name, vote in votes.items()], _feature_values(kind, strict, votes, m).alias("features"),
             )
 
         return F.transform(found, judge)
 
-    strict = judged(_matches(text, FORMS[kind], HINTS[kind]), True)
-    if kind not in LOOSE_FORMS:
-        return strict
-    return F.concat(strict, judged(_matches(text, LOOSE_FORMS[kind], LOOSE_HINTS[kind]), False))
+    forms = [(FORMS, HINTS, True), (LOOSE_FORMS, LOOSE_HINTS, False)]
+    return F.concat(*[judged(_matches(text, f[kind], hints[kind]), strict) for f, hints, strict in forms if kind in f])
 
 
-FEATURES = ["kind", "loose", "form", "listed", "context"]
+def _apart(found: Column) -> Column:
+    """Certain matches, and the candidates that overlap none of them."""
+
+    def kept(certain: Column, c: Column) -> Column:
+        return c["certain"] | ~F.exists(certain, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+
+    # Bound as an element, the certain matches are picked once for all candidates.
+    certain = F.array(F.filter(found, lambda c: c["certain"]))
+    return F.flatten(F.transform(certain, lambda sure: F.filter(found, lambda c: kept(sure, c))))
 
 
 def estimate_reliabilities(votes: Iterable[tuple[tuple[int, ...], float]], rounds: int = EM_ROUNDS) -> list[float]:
@@ -149,31 +202,29 @@ def estimate_reliabilities(votes: Iterable[tuple[tuple[int, ...], float]], round
     return belief
 
 
-def fit_classifier(spark: SparkSession, patterns: list[tuple]) -> dict[tuple, float]:
-    """Probability of personal data for every combination of candidate features.
+def fit_classifier(candidates: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and weight of every feature value, learned from the votes on all candidates.
 
-    ``patterns`` holds the values of ``FEATURES`` and a count; there are a few hundred
-    combinations at most.  The classifier learns from both classes, weighted by the
-    beliefs that the votes lead to.
+    ``candidates`` holds the votes and ``features``.  Equal candidates are counted first,
+    so the classifier sees each combination once.  It learns from both classes, weighted
+    by the beliefs that the votes lead to.
     """
+    size = sum(FEATURES.values())
+    counted = staged(candidates.groupBy(*VOTES, "features").agg(F.count("*").alias("n")), "candidate-counts")
+    # At most one row for each of the 27 patterns of votes.
+    patterns = [(tuple(r[:3]), r["n"]) for r in counted.groupBy(*VOTES).agg(F.sum("n").alias("n")).orderBy(*VOTES).collect()]
     if not patterns:
-        return {}
-    belief = estimate_reliabilities([(p[2:5], p[5]) for p in patterns])
-    rows = [
-        (*(float(p[0] == k) for k in KINDS), *map(float, p[1:5]), float(label), float(p[5] * (b if label else 1 - b)))
-        for p, b in zip(patterns, belief)
-        for label in (0, 1)
-    ]
-    names = [*KINDS, *FEATURES[1:]]
-    table = spark.createDataFrame(rows, [*names, "label", "weight"]).coalesce(1)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(vectors)
-    scale = model.coefficients.toArray().tolist()
-    chances = {}
-    for i, p in enumerate(patterns):
-        odds = model.intercept + sum(w * v for w, v in zip(scale, rows[2 * i]))
-        chances[tuple(p[:5])] = 1 / (1 + math.exp(-odds))
-    return chances
+        return 0.0, [0.0] * size
+    beliefs = [(*votes, b) for (votes, _), b in zip(patterns, estimate_reliabilities(patterns))]
+    believed = candidates.sparkSession.createDataFrame(beliefs, "form int, listed int, context int, belief double")
+    classes = F.array(
+        F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("belief")).alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("belief"))).alias("weight")),
+    )
+    present = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.array_contains("features", i).cast("double"))
+    rows = counted.join(F.broadcast(believed), list(VOTES)).select(array_to_vector(present).alias("features"), F.inline(classes))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(rows)
+    return model.intercept, model.coefficients.toArray().tolist()
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -190,21 +241,20 @@ def personal_data(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("body"))
     marked = staged(
         rows.select("doc_id", *[_candidates(F.col("body"), k).alias(k) for k in KINDS]).select(
-            "doc_id", F.concat(*KINDS).alias("found")
+            "doc_id", _apart(F.concat(*KINDS)).alias("found")
         ),
         "candidates",
     )
-    votes = marked.select(F.explode("found").alias("c")).groupBy(*[F.col(f"c.{f}").alias(f) for f in FEATURES])
-    patterns = [tuple(r) for r in votes.agg(F.count("*").alias("n")).orderBy(*FEATURES).collect()]
-    chances = fit_classifier(documents.sparkSession, patterns)
-    accepted = [key for key, chance in chances.items() if chance >= ACCEPTED]
-    known = F.array(*[F.lit("|".join(map(str, key))) for key in accepted]).cast("array<string>")
+    intercept, weights = fit_classifier(marked.select(F.inline("found")).select(*VOTES, "features"))
+    weight = F.array(*map(F.lit, weights))
+    least_odds = math.log(ACCEPTED / (1 - ACCEPTED))
 
     def sure(c: Column) -> Column:
         return c["certain"]
 
     def taken(c: Column) -> Column:
-        return c["certain"] | F.array_contains(known, F.concat_ws("|", *[c[f].cast("string") for f in FEATURES]))
+        odds = F.aggregate(c["features"], F.lit(intercept), lambda total, f: total + F.get(weight, f))
+        return c["certain"] | (odds > least_odds)
 
     def placed(found: Column) -> Column:
         order = F.array(*map(F.lit, KINDS))
@@ -229,5 +279,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    counts = map(count, KINDS)
+    counts = map(count, WELL_FORMED)
     return found.select("doc_id", *counts, F.sha2(_listed("certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

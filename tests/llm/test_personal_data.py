@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from cellhour.llm import personal_data
@@ -71,10 +72,49 @@ def test_digest_of_spans(spark, small_dir):
         joined = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
         assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
         assert (row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]) == tuple(
-            sum(s[0] == k for s in spans) for k in personal_data.KINDS
+            sum(s[0] == k for s in spans) for k in personal_data.WELL_FORMED
         )
 
 
+def test_added_spans_are_right_on_labelled_rows(spark):
+    """Rows made up for this test: each says whether its marked part is personal data."""
+    rng = random.Random(7)
+    fill = "the river ran past old mills and quiet gardens while people walked home in rain".split()
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
+
+    def phone() -> str:
+        return f"{rng.randint(200, 999)}-{digits(3)}-{digits(4)}"
+
+    def key() -> str:
+        return "a1" + "".join(rng.choices("0123456789abcdef", k=38))
+
+    def name() -> str:
+        return "".join(rng.choices("abcdefgh", k=6))
+
+    kinds = [
+        (True, "please call ", phone), (True, "mobile ", phone), (True, "write to ", lambda: f"{name()} (at) {name()} (dot) org"),
+        (True, 'token = "', key), (True, "password: ", key),
+        (False, "order ", phone), (False, "serial number ", phone), (False, "commit ", key), (False, "checksum: ", key),
+        (False, "invoice no ", lambda: "9" + digits(15)),
+    ]
+    texts, want, against = [], set(), set()
+    for i in range(600):
+        real, before, make = kinds[i % len(kinds)]
+        start, part = " ".join(rng.choices(fill, k=8)) + " " + before, make()
+        texts.append((i, f"{start}{part} {' '.join(rng.choices(fill, k=5))}. From +1 (555) 010-{digits(4)} or {name()}@example.com"))
+        (want if real else against).add((i, len(start), len(start) + len(part)))
+    added = set()
+    for r in personal_data.personal_data(spark.createDataFrame(texts, SCHEMA)).collect():
+        sure = set(r["certain"])
+        extra = [s for s in r["spans"] if s not in sure]
+        assert not any(s["start"] < c["end"] and c["start"] < s["end"] for s in extra for c in sure)
+        added |= {(r["doc_id"], s["start"], s["end"]) for s in extra}
+    assert len(added & want) >= 0.9 * len(want)
+    assert len(added & want) >= 0.9 * len(added)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert personal_data.personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
 
