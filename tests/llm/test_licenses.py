@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 import textwrap
@@ -26,17 +25,23 @@ def plain(text: str | None) -> tuple:
 
 
 def plain_notices(text: str | None) -> set[str]:
-    found = set()
-    lines = [set(re.split(licenses._GAP, line.lower())) for line in re.split(r"[\r\n]+", text or "")]
     words = [w for w in re.split(licenses._GAP, (text or "").lower()) if w]
-    for label, notice in licenses.NOTICES.items():
+    runs = []
+    for label, notice in ((label, notice) for label, notices in licenses.NOTICES.items() for notice in notices):
         wanted = set(licenses.notice_words(notice))
-        # A wrapped notice: as many words in a row as the notice has, and a quarter more.
+        least = licenses.CONTAINMENT * len(wanted) - 1e-9
+        if len(wanted & set(words)) < least:
+            continue
+        # As many words in a row as the notice has, and a quarter more.
         span = math.ceil(len([w for w in re.split(licenses._GAP, notice) if w]) * 1.25)
-        runs = (set(words[i : i + span]) for i in range(max(1, len(words) - span + 1)))
-        if any(len(wanted & held) >= licenses.CONTAINMENT * len(wanted) - 1e-9 for held in itertools.chain(lines, runs)):
-            found.add(label)
-    return found
+        shared = [len(wanted & set(words[i : i + span])) for i in range(max(1, len(words) - span + 1))]
+        for i, n in enumerate(shared):
+            if n >= least and (i == 0 or n > shared[i - 1]) and (i + 1 == len(shared) or n >= shared[i + 1]):
+                runs.append((label, i + span / 2, span, (n, n / len(wanted))))
+    return {
+        label for label, middle, span, fit in runs
+        if not any(abs(m - middle) < max(s, span) / 2 and f > fit for _, m, s, f in runs)
+    }
 
 
 def check(documents):
@@ -51,7 +56,7 @@ def check(documents):
 
 
 def test_labels_on_odd_texts(spark):
-    notice = licenses.NOTICES["gpl"]
+    notice = licenses.NOTICES["gpl"][0]
     texts = [
         None, "", " \n ", "-", "CC BY-NC cc by nc, cc by nc", "under the MIT license\nreleased under the mit licenses",
         "Apache License, Version 2", "Ünder é apache license version 2.0", notice.upper(), " ".join(notice.split()[:-1]),
@@ -73,12 +78,22 @@ def test_wrapped_notices_are_found(spark):
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:"
     )
-    # Up to 120 words before the notice, so that it starts at any place of a piece.
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    usual = {
+        "mit": mit, "apache-2": apache, "bsd": bsd, "gpl": gnu.format("General Public License"),
+        "lgpl": gnu.format("Lesser General Public License"), "agpl": gnu.format("Affero General Public License"),
+    }
+    # Words before the notice, so that it starts at any place of a piece.
     texts = {
         (label, before): "word " * before + "\n\n# " + "\n# ".join(textwrap.wrap(text, 70)) + "\n\nmore words"
-        for label, text in (("mit", mit), ("apache-2", apache), ("bsd", bsd))
+        for label, text in usual.items()
         for before in range(0, 121, 8)
     }
+    # Two notices that differ by a word, one after the other.
+    texts["gpl,lgpl", 0] = usual["lgpl"] + "\n\n" + usual["gpl"]
     documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
     found = {r["doc_id"]: r["labels"] for r in licenses.license_labels(documents, phrases={"no such phrase": "none"}).collect()}
     assert [found[i] for i in range(len(texts))] == [label for label, _ in texts]
