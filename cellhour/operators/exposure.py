@@ -44,34 +44,50 @@ def mark_occupied(observations: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def occupancy_counts(
-    observations: DataFrame, incidents: DataFrame, by: list, min_occupied: int = 0
+    observations: DataFrame, incidents: DataFrame, by: list, min_occupied: int = 0, cells: DataFrame | None = None
 ) -> DataFrame:
     """Exposure and occupied cell-hours grouped by ``by`` (columns or expressions
     over observation columns).  Groups with fewer than ``min_occupied`` occupied
-    cell-hours are dropped."""
+    cell-hours are dropped.
+
+    With ``cells``, only their observations count.  They are picked from the counts
+    per cell, so the observations are shuffled by cell and hour only.
+    """
     marked = mark_occupied(observations, incidents)
-    counts = marked.groupBy(*by).agg(
+    place = [] if cells is None else [F.col("weather_latitude").alias("_lat"), F.col("weather_longitude").alias("_lon")]
+    counts = marked.groupBy(*place, *by).agg(
         F.count(F.lit(1)).alias("weather_count"),
         F.count_if(F.col("occupied")).alias("accident_count"),
     )
+    if cells is not None:
+        wanted = cells.select(F.col("latitude_rounded").alias("_cell_lat"), F.col("longitude_rounded").alias("_cell_lon"))
+        here = (F.col("_lat") == F.col("_cell_lat")) & (F.col("_lon") == F.col("_cell_lon"))
+        groups = counts.columns[2:-2]
+        counts = counts.join(wanted, here, "left_semi").groupBy(*groups).agg(
+            F.sum("weather_count").alias("weather_count"), F.sum("accident_count").alias("accident_count")
+        )
     if min_occupied > 0:
         counts = counts.where(F.col("accident_count") >= min_occupied)
     return counts
 
 
-def contingency_table(observations: DataFrame, incidents: DataFrame, by: list | None = None) -> DataFrame:
+def contingency_table(
+    observations: DataFrame, incidents: DataFrame, by: list | None = None, cells: DataFrame | None = None
+) -> DataFrame:
     """Per category (and ``by`` groups): weather_count, accident_count and
     no_accident_count, for categories with at least one occupied cell-hour."""
     groups = [*(by or []), "weather_category"]
     return (
-        occupancy_counts(observations, incidents, groups, min_occupied=1)
+        occupancy_counts(observations, incidents, groups, min_occupied=1, cells=cells)
         .withColumn("no_accident_count", F.col("weather_count") - F.col("accident_count"))
     )
 
 
-def contingency_keep_empty(observations: DataFrame, incidents: DataFrame, categories: DataFrame) -> DataFrame:
+def contingency_keep_empty(
+    observations: DataFrame, incidents: DataFrame, categories: DataFrame, cells: DataFrame | None = None
+) -> DataFrame:
     """Contingency table with a row for every category of ``categories``, zeros included."""
-    counts = occupancy_counts(observations, incidents, ["weather_category"])
+    counts = occupancy_counts(observations, incidents, ["weather_category"], cells=cells)
     full = categories.join(counts, "weather_category", "left").select(
         "weather_category",
         F.coalesce("weather_count", F.lit(0)).cast("bigint").alias("weather_count"),

@@ -202,18 +202,22 @@ def unknown_weather_codes(daytime: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def in_analysis(
-    observations: DataFrame, cells: DataFrame, window: AnalysisWindow, hours: tuple[int, int] = DEFAULT_HOURS
+def in_window_hours(
+    observations: DataFrame, window: AnalysisWindow, hours: tuple[int, int] = DEFAULT_HOURS
 ) -> DataFrame:
-    """Observations of a cell with a prepared incident, at a daytime hour in the window.
+    """Observations at a daytime hour in the window."""
+    day = F.to_date(F.col("weather_timestamp"))
+    return observations.where(in_window(day, window) & in_hours(F.col("weather_timestamp"), hours))
+
+
+def of_cells(observations: DataFrame, cells: DataFrame) -> DataFrame:
+    """Observations of a cell with a prepared incident.
 
     ``cells`` holds (latitude_rounded, longitude_rounded).  It is joined with a
     left semi join, so an observation is never repeated; its size is one row per
     occupied grid cell, which adaptive execution broadcasts when small.
     """
-    day = F.to_date(F.col("weather_timestamp"))
-    kept = observations.where(in_window(day, window) & in_hours(F.col("weather_timestamp"), hours))
-    return kept.join(
+    return observations.join(
         cells.select(
             F.col("latitude_rounded").alias("_cell_lat"), F.col("longitude_rounded").alias("_cell_lon")
         ),
@@ -222,17 +226,6 @@ def in_analysis(
     )
 
 
-def analysis_observations(
-    observations: DataFrame,
-    lookup: DataFrame,
-    cells: DataFrame,
-    window: AnalysisWindow,
-    hours: tuple[int, int] = DEFAULT_HOURS,
-) -> DataFrame:
-    """Observations that count as exposure: those of :func:`in_analysis` with a code the taxonomy lists."""
-    return categorize(in_analysis(observations, cells, window, hours), lookup, other=None)
-
-
 def union_by_name(batches: list[DataFrame], schema: T.StructType) -> DataFrame:
     """Concatenate observation batches by column name, repeats kept, with the
     declared types whatever order each batch lists its columns in."""

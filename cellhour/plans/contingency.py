@@ -32,7 +32,7 @@ CONTINGENCY_COLUMNS = ["weather_category", "weather_count", "accident_count", "n
 
 
 def contingency(inputs: AnalysisInputs) -> DataFrame:
-    return ex.contingency_table(inputs.observations, inputs.incidents).select(*CONTINGENCY_COLUMNS)
+    return ex.contingency_table(inputs.observed, inputs.incidents, cells=inputs.cells).select(*CONTINGENCY_COLUMNS)
 
 
 def run_contingency_job(spark: SparkSession, data_dir: str, output: str, taxonomy: str = "coarse") -> DataFrame:
@@ -50,7 +50,7 @@ def run_contingency_job(spark: SparkSession, data_dir: str, output: str, taxonom
     inputs = AnalysisInputs(spark, data_dir, taxonomy=taxonomy)
     staged = stage_observations(spark, inputs.tables.weather_responses, f"{output}/observations")
     stage_fetch_failures(inputs.tables.weather_responses, f"{output}/fetch_failures")
-    table = ex.contingency_table(inputs.observations_from(staged), inputs.incidents).select(*CONTINGENCY_COLUMNS)
+    table = ex.contingency_table(inputs.everywhere(staged), inputs.incidents, cells=inputs.cells).select(*CONTINGENCY_COLUMNS)
     write_csv_table(table.repartition(1), f"{output}/contingency")
     return read_csv_table(spark, f"{output}/contingency", CONTINGENCY_SCHEMA)
 
@@ -64,14 +64,14 @@ def contingency_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table with every taxonomy category, zero counts included."""
     inputs = AnalysisInputs(spark, data_dir)
     categories = taxonomy_categories(inputs.tables.code_taxonomy, inputs.taxonomy)
-    return ex.contingency_keep_empty(inputs.observations, inputs.incidents, categories).select(*CONTINGENCY_COLUMNS)
+    return ex.contingency_keep_empty(inputs.observed, inputs.incidents, categories, cells=inputs.cells).select(*CONTINGENCY_COLUMNS)
 
 
 def contingency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table per calendar year of the cell-hour."""
     inputs = AnalysisInputs(spark, data_dir)
     year = F.year("weather_timestamp").alias("year")
-    return ex.contingency_table(inputs.observations, inputs.incidents, by=[year]).select("year", *CONTINGENCY_COLUMNS)
+    return ex.contingency_table(inputs.observed, inputs.incidents, by=[year], cells=inputs.cells).select("year", *CONTINGENCY_COLUMNS)
 
 
 def cell_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def cell_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("weather_longitude").alias("longitude_rounded"),
         "weather_category",
     ]
-    counts = ex.occupancy_counts(inputs.observations, inputs.incidents, by)
+    counts = ex.occupancy_counts(inputs.observed, inputs.incidents, by, cells=inputs.cells)
     return counts.withColumn("no_accident_count", F.col("weather_count") - F.col("accident_count"))
 
 
@@ -91,7 +91,7 @@ def top_cells_by_rate(spark: SparkSession, data_dir: str, min_exposure: int = 10
     ``min_exposure`` observed cell-hours."""
     inputs = AnalysisInputs(spark, data_dir)
     by = [F.col("weather_latitude").alias("latitude_rounded"), F.col("weather_longitude").alias("longitude_rounded")]
-    per_cell = ex.occupancy_counts(inputs.observations, inputs.incidents, by)
+    per_cell = ex.occupancy_counts(inputs.observed, inputs.incidents, by, cells=inputs.cells)
     ranked = (
         per_cell.where(F.col("weather_count") >= min_exposure)
         .withColumn("accident_rate", F.col("accident_count") / F.col("weather_count"))
@@ -113,28 +113,28 @@ def monthly_weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and occupied cell-hours per calendar month and category."""
     inputs = AnalysisInputs(spark, data_dir)
     month = F.trunc(F.to_date("weather_timestamp"), "month").alias("month")
-    return ex.occupancy_counts(inputs.observations, inputs.incidents, [month, "weather_category"])
+    return ex.occupancy_counts(inputs.observed, inputs.incidents, [month, "weather_category"], cells=inputs.cells)
 
 
 def rates_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied share per hour of day and category."""
     inputs = AnalysisInputs(spark, data_dir)
     hour = F.hour("weather_timestamp").alias("hour")
-    counts = ex.occupancy_counts(inputs.observations, inputs.incidents, [hour, "weather_category"])
+    counts = ex.occupancy_counts(inputs.observed, inputs.incidents, [hour, "weather_category"], cells=inputs.cells)
     return counts.withColumn("accident_rate", F.col("accident_count") / F.col("weather_count"))
 
 
 def weather_code_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and occupied cell-hours per listed weather code."""
     inputs = AnalysisInputs(spark, data_dir)
-    return ex.occupancy_counts(inputs.observations, inputs.incidents, ["weather_code", "weather_category"])
+    return ex.occupancy_counts(inputs.observed, inputs.incidents, ["weather_code", "weather_category"], cells=inputs.cells)
 
 
 def rates_alcohol_involved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cell-hours holding an alcohol-involved collision, per category."""
     inputs = AnalysisInputs(spark, data_dir)
     alcohol = inputs.incidents_keeping(["alcohol_involved"]).where(F.col("alcohol_involved") == 1)
-    counts = ex.occupancy_counts(inputs.observations, alcohol, ["weather_category"])
+    counts = ex.occupancy_counts(inputs.observed, alcohol, ["weather_category"], cells=inputs.cells)
     return counts.withColumn("accident_rate", F.col("accident_count") / F.col("weather_count"))
 
 
@@ -227,7 +227,7 @@ def contingency_local_time(spark: SparkSession, data_dir: str, zone: str = "Amer
     """Contingency table after shifting observation times from UTC to ``zone``."""
     inputs = AnalysisInputs(spark, data_dir)
     local = inputs.decoded.withColumn("weather_timestamp", F.from_utc_timestamp("weather_timestamp", zone))
-    return ex.contingency_table(inputs.observations_from(local), inputs.incidents).select(*CONTINGENCY_COLUMNS)
+    return ex.contingency_table(inputs.everywhere(local), inputs.incidents, cells=inputs.cells).select(*CONTINGENCY_COLUMNS)
 
 
 def contingency_from_hourly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def contingency_from_hourly_feed(spark: SparkSession, data_dir: str) -> DataFram
         "weather_timestamp",
         "weather_code",
     )
-    return ex.contingency_table(inputs.observations_from(feed), inputs.incidents).select(*CONTINGENCY_COLUMNS)
+    return ex.contingency_table(inputs.everywhere(feed), inputs.incidents, cells=inputs.cells).select(*CONTINGENCY_COLUMNS)
 
 
 def enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellhour.operators import incidents as inc
 from cellhour.operators import observations as obs
-from cellhour.operators.taxonomy import taxonomy_lookup
+from cellhour.operators.taxonomy import categorize, taxonomy_lookup
 from cellhour.settings import DEFAULT_HOURS, DEFAULT_TAXONOMY, DEFAULT_WINDOW, AnalysisWindow, use_utc
 from cellhour.sources.tables import SourceTables
 
@@ -54,10 +54,16 @@ class AnalysisInputs:
     def cells(self) -> DataFrame:
         return inc.incident_cells(self.incidents)
 
-    def observations_from(self, decoded: DataFrame) -> DataFrame:
-        """Exposure observations (cell, window, hours, listed code) of ``decoded``."""
-        return obs.analysis_observations(decoded, self.lookup, self.cells, self.window, self.hours)
+    def everywhere(self, decoded: DataFrame) -> DataFrame:
+        """Observations of ``decoded`` in the window and hours whose code the taxonomy lists, in any cell."""
+        return categorize(obs.in_window_hours(decoded, self.window, self.hours), self.lookup, other=None)
+
+    @cached_property
+    def observed(self) -> DataFrame:
+        """As ``observations``, in any cell; for counts that pick the cells afterwards."""
+        return self.everywhere(self.decoded)
 
     @cached_property
     def observations(self) -> DataFrame:
-        return self.observations_from(self.decoded)
+        """Exposure observations: cell with an incident, window, hours, listed code."""
+        return obs.of_cells(self.observed, self.cells)
