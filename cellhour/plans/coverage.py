@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellhour.functions.text import road_name
 from cellhour.operators import exposure as ex
 from cellhour.operators import history as hist
 from cellhour.operators import incidents as inc
@@ -185,6 +186,45 @@ def collision_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cell_recovery(
+    spark: SparkSession, data_dir: str, least_cases: int = 5, least_share: float = 0.9
+) -> DataFrame:
+    """The grid cell of cases without a usable position, where their agency's located cases
+    on the same road (or, with too few of those, all its located cases) lie almost all in one.
+
+    Located cases are counted per agency, road and cell before anything is joined, so busy
+    roads and agencies meet the other cases as one row each.
+    """
+    use_utc(spark)
+    current = hist.collisions_current(SourceTables(spark, data_dir).collisions)
+    located = usable_position()
+    cell = F.struct(*[inc.grid_snap(F.col(c)).alias(n) for c, n in zip(("latitude", "longitude"), CELL)]).alias("cell")
+    by_name = current.where(located).groupBy("jurisdiction", "primary_road", cell).agg(F.count("*").alias("n"))
+    by_road = by_name.groupBy("jurisdiction", road_name(F.col("primary_road")).alias("road"), "cell").agg(F.sum("n").alias("n"))
+
+    def evidence(counts: DataFrame, keys: list[str]) -> DataFrame:
+        most = F.max(F.struct("n", "cell")).alias("most")
+        return counts.groupBy(*keys).agg(F.struct(F.sum("n").alias("cases"), most).alias("_".join(["of", keys[-1]])))
+
+    of_road = evidence(by_road.where("road IS NOT NULL"), ["jurisdiction", "road"])
+    of_agency = evidence(by_road.groupBy("jurisdiction", "cell").agg(F.sum("n").alias("n")), ["jurisdiction"])
+    lost = current.where(~located).select("case_id", "jurisdiction", road_name(F.col("primary_road")).alias("road"))
+    known = lost.join(of_road, ["jurisdiction", "road"], "left").join(of_agency, "jurisdiction", "left")
+    on_road = F.coalesce(F.col("of_road.cases") >= least_cases, F.lit(False))
+    judged = known.select(
+        "case_id",
+        F.when(on_road, "road").otherwise("agency").alias("basis"),
+        F.when(on_road, F.col("of_road")).otherwise(F.col("of_jurisdiction")).alias("found"),
+    ).select(
+        "case_id", "basis", F.coalesce("found.cases", F.lit(0)).alias("located_cases"),
+        (F.col("found.most.n") / F.col("found.cases")).alias("share"), F.col("found.most.cell").alias("cell"),
+    )
+    sure = (F.col("located_cases") >= least_cases) & (F.col("share") >= least_share)
+    return judged.select(
+        "case_id", *[F.when(sure, F.col(f"cell.{c}")).alias(c) for c in CELL], "basis", "located_cases", "share"
+    )
+
+
 # DuckDB statements (tables as views under their own names) stating what the jobs above
 # return; tests compare each job with its statement.
 
@@ -262,3 +302,30 @@ SELECT i.case_id, i.collision_timestamp, i.latitude_rounded, i.longitude_rounded
 FROM ({PREPARED_INCIDENTS_SQL}) i LEFT JOIN latest l
   ON l.place = 1 AND l.lat = i.latitude_rounded AND l.lon = i.longitude_rounded AND l.ts = i.collision_timestamp
 """
+
+CELL_RECOVERY_SQL = f"""
+WITH cases AS (
+  SELECT case_id, jurisdiction, trim(regexp_replace(lower(nfc_normalize(primary_road)), '\\s+', ' ', 'g')) AS road,
+         CAST(round(latitude) AS DOUBLE) + 0.0 AS lat, CAST(round(longitude) AS DOUBLE) + 0.0 AS lon,
+         coalesce(NOT isnan(latitude) AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+                  AND NOT (latitude = 0 AND longitude = 0), false) AS located
+  FROM ({LATEST_REPORTS_SQL})),
+per_road AS (
+  SELECT jurisdiction, road, sum(n) AS cases, max(n) AS most, arg_max(lat, n) AS lat, arg_max(lon, n) AS lon
+  FROM (SELECT jurisdiction, road, lat, lon, count(*) AS n FROM cases WHERE located GROUP BY ALL) GROUP BY ALL),
+per_agency AS (
+  SELECT jurisdiction, sum(n) AS cases, max(n) AS most, arg_max(lat, n) AS lat, arg_max(lon, n) AS lon
+  FROM (SELECT jurisdiction, lat, lon, count(*) AS n FROM cases WHERE located GROUP BY ALL) GROUP BY ALL),
+judged AS (
+  SELECT c.case_id, CASE WHEN r.cases >= 5 THEN 'road' ELSE 'agency' END AS basis,
+         CASE WHEN r.cases >= 5 THEN r ELSE NULL END AS r, a
+  FROM cases c LEFT JOIN per_road r ON r.jurisdiction = c.jurisdiction AND r.road = c.road
+  LEFT JOIN per_agency a ON a.jurisdiction = c.jurisdiction WHERE NOT c.located),
+found AS (
+  SELECT case_id, basis, CAST(coalesce(r.cases, a.cases, 0) AS BIGINT) AS located_cases,
+         coalesce(r.most, a.most) / coalesce(r.cases, a.cases) AS share, coalesce(r.lat, a.lat) AS lat, coalesce(r.lon, a.lon) AS lon
+  FROM judged)
+SELECT case_id, CASE WHEN located_cases >= 5 AND share >= 0.9 THEN lat END AS latitude_rounded,
+       CASE WHEN located_cases >= 5 AND share >= 0.9 THEN lon END AS longitude_rounded, basis, located_cases, share
+FROM found
+"""
