@@ -12,17 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellhour.operators import observations as obs
+from cellhour.operators.sizing import partitions_for
 from cellhour.sources.tables import OBSERVATION_SCHEMA
 
 CELL_HOUR = ["weather_latitude", "weather_longitude", "weather_timestamp"]
 STAGED_OBSERVATION_SCHEMA = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+# A year of hourly weather takes one to two MB of a task's memory while it is decoded.
+ANSWERS_PER_TASK = 128
 
 
 def unique_observations(responses: DataFrame) -> DataFrame:
-    """Decoded observations with one row per cell-hour; where two responses
-    cover the same cell-hour, the later response's code holds."""
-    rows = obs.explode_hourly(obs.latest_usable_payloads(responses), keep_order=True)
-    return rows.groupBy(*CELL_HOUR).agg(F.max_by("weather_code", "answered").alias("weather_code"))
+    """Decoded observations and their ``year``, with one row per cell-hour; where two
+    responses cover the same cell-hour, the later response's code holds.
+
+    Responses are shuffled by cell before they become hourly rows, and the rows stay where
+    they are.  Shuffled themselves, they compress so well that adaptive execution, which goes
+    by bytes, would merge tens of millions of them into one task.
+    """
+    partitions = partitions_for(responses.where(F.col("http_status") == 200), ANSWERS_PER_TASK)
+    payloads = obs.latest_usable_payloads(responses, ["latitude", "longitude"], partitions)
+    rows = obs.explode_hourly(payloads, keep_order=True)
+    # The aggregate leaves its rows sorted by its keys, so a write by year sorts them no more.
+    by_year = rows.groupBy(F.year("weather_timestamp").alias("year"), *CELL_HOUR)
+    return by_year.agg(F.max_by("weather_code", "answered").alias("weather_code"))
 
 
 def stage_observations(spark: SparkSession, responses: DataFrame, location: str) -> DataFrame:
@@ -30,9 +42,9 @@ def stage_observations(spark: SparkSession, responses: DataFrame, location: str)
 
     The output keeps its declared schema even when nothing decodes.
     """
-    staged = unique_observations(responses).withColumn("year", F.year("weather_timestamp"))
     (
-        staged.sortWithinPartitions("year")
+        unique_observations(responses)
+        .sortWithinPartitions("year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(location)

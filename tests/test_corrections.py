@@ -9,11 +9,14 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellhour.operators import observations as obs
 from cellhour.operators import statistics as st
+from cellhour.operators.sizing import partitions_for
 from cellhour.operators.taxonomy import taxonomy_lookup
 from cellhour.plans.merge import merge_monthly_batches
+from cellhour.plans.staging import unique_observations
 from cellhour.sources.csv_table import read_csv_table, write_csv_table
 from cellhour.sources.fetch import is_answer
 from cellhour.sources.tables import COLLISIONS_SCHEMA
@@ -41,6 +44,19 @@ def test_bodies_with_unusual_spelling(spark):
     assert [r["weather_code"] for r in found.where("weather_latitude = 1").orderBy("weather_timestamp").collect()] == [2, None]
 
 
+def test_hourly_rows_stay_spread_over_tasks(spark):
+    # Made-up answers for 40 cells, few bytes each: one small partition, going by size.
+    found = unique_observations(responses(spark, [body([i, None]) for i in range(40)]))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["weather_latitude"], r["weather_timestamp"].hour, r["weather_code"]) for r in rows if r["weather_code"] is not None) == [(float(i), 0, i) for i in range(40)]
+    assert len(rows) == 80 and len({r["task"] for r in rows}) > 4
+
+
+def test_partitions_follow_the_number_of_rows(spark):
+    assert partitions_for(spark.range(10), 100) == 8
+    assert partitions_for(spark.range(1001), 100) == 11
+
+
 def test_quoted_coordinates_are_text(spark):
     drift = obs.payload_coordinate_drift(responses(spark, [body([1, 2]), body([1, 2], "0.5"), body([1, 2]) + "x", "\t" + body([1, 2], 3)]))
     assert [(r["response_id"], r["body_latitude"]) for r in drift.orderBy("response_id").collect()] == [(0, 0.5), (3, 3.0)]
