@@ -16,7 +16,7 @@ from cellhour.operators import statistics as st
 from cellhour.operators.sizing import partitions_for
 from cellhour.operators.taxonomy import taxonomy_lookup
 from cellhour.plans.merge import merge_monthly_batches
-from cellhour.plans.staging import unique_observations
+from cellhour.plans.staging import stage_observations, unique_observations
 from cellhour.sources.csv_table import read_csv_table, write_csv_table
 from cellhour.sources.fetch import is_answer
 from cellhour.sources.tables import COLLISIONS_SCHEMA
@@ -52,6 +52,12 @@ def test_hourly_rows_stay_spread_over_tasks(spark):
     assert len(rows) == 80 and len({r["task"] for r in rows}) > 4
 
 
+def test_many_tasks_write_the_staged_observations(spark, tmp_path):
+    # Made-up answers for 40 cells, all of one year.
+    staged = stage_observations(spark, responses(spark, [body([i, i]) for i in range(40)]), f"file://{tmp_path}/observations")
+    assert staged.count() == 80 and len(staged.inputFiles()) > 4
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     assert partitions_for(spark.range(10), 100) == 8
     assert partitions_for(spark.range(1001), 100) == 11
