@@ -11,6 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cellhour.operators import exposure as ex
 from cellhour.operators import observations as obs
 from cellhour.operators import statistics as st
 from cellhour.operators.sizing import partitions_for
@@ -58,6 +59,20 @@ def test_many_tasks_write_the_staged_observations(spark, tmp_path):
     assert staged.count() == 80 and len(staged.inputFiles()) > 4
 
 
+def test_matched_cell_hours_stay_spread_over_tasks(spark):
+    # Made-up hours of one cell, few bytes each; every other hour has two collisions.
+    hours = [dt.datetime(2019, 1, 1) + dt.timedelta(hours=i) for i in range(80)]
+    observations = spark.createDataFrame([(-0.0, 1.0, h) for h in hours] + [(None, 1.0, hours[0])], "weather_latitude double, weather_longitude double, weather_timestamp timestamp")
+    incidents = spark.createDataFrame([(0.0, 1.0, h) for h in hours[::2] * 2], "latitude_rounded double, longitude_rounded double, collision_timestamp timestamp")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ex.mark_occupied(observations, incidents).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == 81 and sorted(r["weather_timestamp"] for r in rows if r["occupied"]) == hours[::2]
+    assert len({r["task"] for r in rows}) > 4
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     assert partitions_for(spark.range(10), 100) == 8
     assert partitions_for(spark.range(1001), 100) == 11
