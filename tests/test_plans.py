@@ -5,6 +5,7 @@ counting jobs."""
 from __future__ import annotations
 
 from cellhour.operators import exposure as ex
+from cellhour.plans import contingency, statistics
 from cellhour.plans.inputs import AnalysisInputs
 from cellhour.plans.collisions import collisions_window_scan
 
@@ -31,3 +32,17 @@ def test_contingency_plan_broadcasts_the_lookup_and_runs_no_python(spark, small_
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "GreaterThanOrEqual(collision_date,2010-01-01)" in plan
+
+
+def test_the_table_behind_the_report_keeps_its_partitions(spark, small_dir, monkeypatch):
+    tables = []
+    write = contingency.write_csv_table
+    monkeypatch.setattr(contingency, "write_csv_table", lambda table, location: (tables.append(_plan(table)), write(table, location)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert statistics.weather_significance_report(spark, small_dir).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Adaptive execution merges no partitions of a shuffle by number, nor those of the other side.
+    [match] = [line for line in tables[0].splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line]
+    assert "collision_timestamp" in match
