@@ -17,8 +17,8 @@ from cellhour.sources.tables import OBSERVATION_SCHEMA
 
 CELL_HOUR = ["weather_latitude", "weather_longitude", "weather_timestamp"]
 STAGED_OBSERVATION_SCHEMA = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("year", T.IntegerType())])
-# A year of hourly weather takes one to two MB of a task's memory while it is decoded.
-ANSWERS_PER_TASK = 128
+# A year of hourly weather takes about four MB of a task's memory while it is decoded and sorted.
+ANSWERS_PER_TASK = 64
 
 
 def unique_observations(responses: DataFrame) -> DataFrame:

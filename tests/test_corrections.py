@@ -53,6 +53,16 @@ def test_hourly_rows_stay_spread_over_tasks(spark):
     assert len(rows) == 80 and len({r["task"] for r in rows}) > 4
 
 
+def test_bodies_are_spread_before_a_shuffle_that_holds_them_in_memory(spark):
+    # Made-up answers; parsed bodies must not all wait in the task that read them.
+    found = obs.latest_usable_payloads(responses(spark, [body([i, i]) for i in range(40)]), partitions=201)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_cell, spread = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "201" in by_cell and "response_id" in spread and "200" in spread
+    assert plan.index("from_json") < plan.index(spread)
+    assert found.count() == 40
+
+
 def test_many_tasks_write_the_staged_observations(spark, tmp_path):
     # Made-up answers for 40 cells, all of one year.
     staged = stage_observations(spark, responses(spark, [body([i, i]) for i in range(40)]), f"file://{tmp_path}/observations")
